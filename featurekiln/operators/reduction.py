@@ -92,6 +92,16 @@ def top_components(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, flo
     return comps, values[order], float(np.trace(cov))
 
 
+def _is_set(slots: Column):
+    return lambda i: F.when(F.array_contains(slots, i), F.lit(1.0)).otherwise(F.lit(0.0))
+
+
+def _tag(k: int, c: int, chunk: Column):
+    return lambda slot: F.struct(
+        F.lit(k).alias("k"), slot.alias("slot"), F.lit(c).alias("chunk"), chunk.alias("x")
+    )
+
+
 def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[str, np.ndarray]]:
     """Row count and exact co-occurrence matrix of every list, from one aggregate."""
     slot_cols = [spec.slots(F.col(spec.column)).alias(f"__s{k}") for k, spec in enumerate(specs)]
@@ -103,18 +113,8 @@ def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[s
         n_chunks = (spec.size + CHUNK - 1) // CHUNK
         for c in range(n_chunks):
             lo, hi = c * CHUNK, min((c + 1) * CHUNK, spec.size)
-            chunk = F.transform(
-                F.sequence(F.lit(lo), F.lit(hi - 1)),
-                lambda i, s=s: F.when(F.array_contains(s, i), F.lit(1.0)).otherwise(F.lit(0.0)),
-            )
-            items.append(
-                F.transform(
-                    s,
-                    lambda slot, k=k, c=c, chunk=chunk: F.struct(
-                        F.lit(k).alias("k"), slot.alias("slot"), F.lit(c).alias("chunk"), chunk.alias("x")
-                    ),
-                )
-            )
+            chunk = F.transform(F.sequence(F.lit(lo), F.lit(hi - 1)), _is_set(s))
+            items.append(F.transform(s, _tag(k, c, chunk)))
     exploded = staged.select(F.explode(F.concat(*items)).alias("e")).select("e.*")
     sums = exploded.groupBy("k", "slot", "chunk").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.get(F.col("x"), j)).alias(f"v{j}") for j in range(CHUNK)]

@@ -29,3 +29,21 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/featurekiln/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the written table.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing a shuffle) and lets later passes read only the columns
+    they need.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created itself, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
