@@ -86,3 +86,19 @@ def invalid_label_count(df: DataFrame) -> int:
         return 0
     label = F.col(LABEL_COLUMN)
     return df.filter(label.isNotNull() & ~label.isin(*ACCEPTED_LABELS)).count()
+
+
+def listing_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listings column: percentage of rows that are NULL (or '' in text columns)."""
+    from featurekiln.operators.quality import null_profile
+
+    return null_profile(listings(spark, tables_dir))
+
+
+def listing_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required columns of the feature job: present, Spark type, and whether the type fits the role."""
+    from featurekiln.operators.quality import schema_check
+    from featurekiln.sources.resources import load_sparse_attributes
+
+    names = load_sparse_attributes(read_table(spark, tables_dir, "resource_lines"))
+    return schema_check(spark, listings(spark, tables_dir).schema, names)
