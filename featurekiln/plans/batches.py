@@ -146,3 +146,60 @@ def upsert_latest_versions(current: DataFrame | None, batch_rows: DataFrame) ->
         F.max("current").alias("current"), F.sum("n_rows").alias("n_rows"), F.sum("n_batches").alias("n_batches")
     )
     return _state_columns(merged)
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+
+DUPLICATE_ROWS_BY_BATCH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listings)
+SELECT a.batch_id, a.n_rows, b.n_distinct, a.n_rows - b.n_distinct AS n_repeats, a.n_listings
+FROM (SELECT batch_id, count(*) AS n_rows, count(DISTINCT listing_key) AS n_listings FROM listings GROUP BY batch_id) a
+JOIN (SELECT batch_id, count(*) AS n_distinct FROM d GROUP BY batch_id) b USING (batch_id)
+"""
+
+BATCH_MANIFEST_CHECK_SQL = """
+WITH m AS (SELECT DISTINCT batch_id, declared_rows FROM listing_batches),
+     a AS (SELECT batch_id, count(*) AS actual_rows FROM listings GROUP BY batch_id)
+SELECT coalesce(m.batch_id, a.batch_id) AS batch_id,
+       m.batch_id IS NOT NULL AS in_manifest,
+       a.batch_id IS NOT NULL AS has_rows,
+       m.declared_rows,
+       coalesce(a.actual_rows, 0) AS actual_rows,
+       CASE WHEN m.batch_id IS NOT NULL AND a.batch_id IS NOT NULL AND m.declared_rows = a.actual_rows THEN 'ok'
+            WHEN m.batch_id IS NOT NULL AND a.batch_id IS NOT NULL THEN 'count_mismatch'
+            WHEN m.batch_id IS NOT NULL THEN 'missing_rows'
+            ELSE 'unlisted' END AS status
+FROM m FULL OUTER JOIN a ON m.batch_id = a.batch_id
+"""
+
+LATEST_LISTING_VERSIONS_SQL = """
+WITH ranked AS (
+  SELECT listing_key, batch_id, received_at, updated_at,
+         row_number() OVER (PARTITION BY listing_key
+                            ORDER BY updated_at DESC NULLS LAST, received_at DESC, batch_id DESC) AS rn,
+         count(*) OVER (PARTITION BY listing_key) AS n_rows
+  FROM listings),
+nb AS (SELECT listing_key, count(DISTINCT batch_id) AS n_batches FROM listings GROUP BY listing_key)
+SELECT r.listing_key, r.batch_id, r.received_at, r.updated_at, r.n_rows, nb.n_batches
+FROM ranked r JOIN nb USING (listing_key) WHERE rn = 1
+"""
+
+LATE_ROWS_BY_BATCH_SQL = """
+SELECT batch_id, max(received_at) AS received_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE updated_at IS NULL) AS n_no_update,
+       count(*) FILTER (WHERE updated_at < received_at - INTERVAL 30 DAY) AS n_late,
+       count(*) FILTER (WHERE updated_at > received_at) AS n_ahead,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000.0)) AS BIGINT) AS max_lag_seconds
+FROM listings GROUP BY batch_id
+"""
+
+LABEL_BALANCE_BY_BATCH_SQL = """
+WITH m AS (SELECT DISTINCT batch_id, labelled FROM listing_batches)
+SELECT l.batch_id, m.labelled, count(*) AS n_rows,
+       count(*) FILTER (WHERE response_value = 'interested') AS n_interested,
+       count(*) FILTER (WHERE response_value = 'not_interested') AS n_not_interested,
+       count(*) FILTER (WHERE response_value IS NOT NULL AND response_value NOT IN ('interested', 'not_interested')) AS n_invalid,
+       count(*) FILTER (WHERE response_value IS NULL) AS n_missing
+FROM listings l LEFT JOIN m USING (batch_id)
+GROUP BY l.batch_id, m.labelled
+"""

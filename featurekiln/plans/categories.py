@@ -91,3 +91,67 @@ def unseen_category_rate(spark: SparkSession, tables_dir: str, cutoff=None) -> D
     return counts.withColumn(
         "unseen_pct", F.lit(100.0) * (F.col("n_null") + F.col("n_unseen")) / F.col("n_rows")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+
+_CATEGORY_PAIRS = (
+    "SELECT 'id_ISO_3166_1' AS column_name, id_ISO_3166_1 AS label{extra} FROM {src} "
+    "UNION ALL SELECT 'mandate_origin', mandate_origin{extra} FROM {src}"
+)
+
+
+def _levels_sql(src: str) -> str:
+    return f"""
+p AS ({_CATEGORY_PAIRS.format(src=src, extra='')}),
+c AS (SELECT column_name, label, count(*) AS n_rows FROM p GROUP BY column_name, label),
+r AS (SELECT column_name, label, n_rows,
+             CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, label) - 1 AS DOUBLE) AS idx
+      FROM c WHERE label IS NOT NULL),
+n AS (SELECT column_name, count(*) AS n_labels FROM r GROUP BY column_name)"""
+
+
+CATEGORY_LEVELS_SQL = "WITH d AS (SELECT DISTINCT * FROM listings)," + _levels_sql("d") + """
+SELECT column_name, label, n_rows, idx AS index FROM r
+UNION ALL
+SELECT k.column_name, NULL, coalesce(c.n_rows, 0), CAST(coalesce(n.n_labels, 0) AS DOUBLE)
+FROM (VALUES ('id_ISO_3166_1'), ('mandate_origin')) k(column_name)
+LEFT JOIN n USING (column_name) LEFT JOIN c ON c.column_name = k.column_name AND c.label IS NULL
+"""
+
+CATEGORY_INDEX_SQL = "WITH" + _levels_sql("listings") + """
+SELECT l.listing_key, l.batch_id, l.id_ISO_3166_1 AS id_ISO_3166_1_raw, l.mandate_origin AS mandate_origin_raw,
+       coalesce(a.idx, (SELECT n_labels FROM n WHERE column_name = 'id_ISO_3166_1')) AS id_ISO_3166_1,
+       coalesce(b.idx, (SELECT n_labels FROM n WHERE column_name = 'mandate_origin')) AS mandate_origin
+FROM listings l
+LEFT JOIN r a ON a.column_name = 'id_ISO_3166_1' AND a.label = l.id_ISO_3166_1
+LEFT JOIN r b ON b.column_name = 'mandate_origin' AND b.label = l.mandate_origin
+"""
+
+# Default cutoff: smallest batch arrival time with at least half of the arrival times at or below it.
+CUTOFF_SQL = """cutoff AS (SELECT min(t) AS t FROM (
+    SELECT t, cume_dist() OVER (ORDER BY t) AS cd FROM (SELECT DISTINCT received_at AS t FROM listings))
+  WHERE cd >= 0.5)"""
+
+CATEGORY_INDEX_REUSE_SQL = "WITH " + CUTOFF_SQL + ", fit AS (SELECT l.* FROM listings l, cutoff WHERE l.received_at < cutoff.t)," + _levels_sql("fit") + """
+SELECT l.listing_key, l.batch_id, l.id_ISO_3166_1, l.mandate_origin,
+       coalesce(a.idx, (SELECT CAST(coalesce(max(n_labels), 0) AS DOUBLE) FROM n WHERE column_name = 'id_ISO_3166_1')) AS id_ISO_3166_1_index,
+       coalesce(b.idx, (SELECT CAST(coalesce(max(n_labels), 0) AS DOUBLE) FROM n WHERE column_name = 'mandate_origin')) AS mandate_origin_index
+FROM listings l CROSS JOIN cutoff
+LEFT JOIN r a ON a.column_name = 'id_ISO_3166_1' AND a.label = l.id_ISO_3166_1
+LEFT JOIN r b ON b.column_name = 'mandate_origin' AND b.label = l.mandate_origin
+WHERE l.received_at >= cutoff.t
+"""
+
+UNSEEN_CATEGORY_RATE_SQL = "WITH " + CUTOFF_SQL + """,
+fit AS (SELECT l.* FROM listings l, cutoff WHERE l.received_at < cutoff.t),
+later AS (SELECT l.* FROM listings l, cutoff WHERE l.received_at >= cutoff.t),
+seen AS (SELECT DISTINCT column_name, label FROM (""" + _CATEGORY_PAIRS.format(src="fit", extra="") + """) WHERE label IS NOT NULL),
+p AS (""" + _CATEGORY_PAIRS.format(src="later", extra=", batch_id") + """)
+SELECT p.batch_id, p.column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE p.label IS NULL) AS n_null,
+       count(*) FILTER (WHERE p.label IS NOT NULL AND s.label IS NULL) AS n_unseen,
+       100.0 * (count(*) FILTER (WHERE p.label IS NULL) + count(*) FILTER (WHERE p.label IS NOT NULL AND s.label IS NULL)) / count(*) AS unseen_pct
+FROM p LEFT JOIN seen s ON s.column_name = p.column_name AND s.label = p.label
+GROUP BY p.batch_id, p.column_name
+"""

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from featurekiln.functions.fill import fill_by_type, replace_neg_infinity
 from featurekiln.functions.parsing import encode_label
 from featurekiln.operators.cleaning import apply_infinity_caps, drop_repeats, fit_infinity_caps, with_row_id
-from featurekiln.schema import ACCEPTED_LABELS, CAP_FALLBACK, CAPPED_BOUNDS, LABEL_COLUMN, LOWER_BOUND, RESPONSE_COLUMN
+from featurekiln.schema import (
+    ACCEPTED_LABELS,
+    CAP_FALLBACK,
+    CAPPED_BOUNDS,
+    LABEL_COLUMN,
+    LISTING_DDL,
+    LOWER_BOUND,
+    RESPONSE_COLUMN,
+)
 from featurekiln.sources.tables import read_table
 
 
@@ -102,3 +110,81 @@ def listing_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     names = load_sparse_attributes(read_table(spark, tables_dir, "resource_lines"))
     return schema_check(spark, listings(spark, tables_dir).schema, names)
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+
+# Text trimmed of surrounding white space and checked against the decimal grammar.
+PARSED_DECIMAL_SQL = (
+    "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+    "'^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$') "
+    "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
+)
+
+DISTINCT_LISTINGS_SQL = "SELECT DISTINCT * FROM listings"
+
+NEG_INFINITY_REPLACED_SQL = """
+SELECT listing_key, batch_id, total_price_min AS total_price_min_raw,
+       CASE WHEN total_price_min = '-inf'::DOUBLE THEN -1.0 ELSE total_price_min END AS total_price_min
+FROM listings
+"""
+
+INFINITY_CAPS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       max({c}) FILTER (WHERE isfinite({c})) AS finite_max,
+       max({c}) FILTER (WHERE isfinite({c})) IS NULL AS used_fallback,
+       3 * coalesce(max({c}) FILTER (WHERE isfinite({c})), 3000.0) + 1 AS cap,
+       count(*) FILTER (WHERE {c} = 'inf'::DOUBLE) AS n_pos_inf,
+       count(*) FILTER (WHERE isnan({c})) AS n_nan
+FROM listings"""
+    for c in CAPPED_BOUNDS
+)
+
+POS_INFINITY_CAPPED_SQL = (
+    "WITH caps AS (SELECT "
+    + ", ".join(f"3 * coalesce(max({c}) FILTER (WHERE isfinite({c})), 3000.0) + 1 AS {c}_cap" for c in CAPPED_BOUNDS)
+    + " FROM listings)\nSELECT listing_key, batch_id, "
+    + ", ".join(f"CASE WHEN {c} = 'inf'::DOUBLE THEN {c}_cap ELSE {c} END AS {c}" for c in CAPPED_BOUNDS)
+    + "\nFROM listings, caps"
+)
+
+TYPED_NULL_FILL_SQL = f"""
+SELECT listing_key, batch_id,
+       CASE WHEN has_lift THEN 1 WHEN NOT has_lift THEN 0 ELSE -1 END AS has_lift,
+       coalesce(bedrooms, -1) AS bedrooms, coalesce(nb_parking, -1) AS nb_parking,
+       coalesce(nb_cellars, -1) AS nb_cellars, coalesce(garden_m2, -1) AS garden_m2,
+       coalesce(terrace_m2, -1) AS terrace_m2, coalesce(pool_m2, -1) AS pool_m2,
+       coalesce(balcony_m2, -1) AS balcony_m2, coalesce(sea_distance_m, -1) AS sea_distance_m,
+       coalesce(total_price_min, -1) AS total_price_min,
+       coalesce({PARSED_DECIMAL_SQL.format(c="floor_text")}, -1.0) AS floor_text,
+       coalesce({PARSED_DECIMAL_SQL.format(c="description")}, -1.0) AS description,
+       updated_at
+FROM listings
+"""
+
+RESPONSE_LABELS_SQL = """
+SELECT listing_key, batch_id, response_value,
+       CAST(CASE response_value WHEN 'interested' THEN 1 WHEN 'not_interested' THEN 0 END AS INTEGER) AS response
+FROM listings
+"""
+
+def listing_null_profile_sql(columns: dict[str, str]) -> str:
+    """Null profile SQL for a table whose columns map to 'string' or another type name."""
+    parts = []
+    for name, kind in columns.items():
+        missing = f"{name} IS NULL OR {name} = ''" if kind == "string" else f"{name} IS NULL"
+        parts.append(
+            f"SELECT '{name}' AS column_name, 100.0 * count(*) FILTER (WHERE {missing}) / nullif(count(*), 0) AS null_pct FROM listings"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _ddl_kinds(ddl: str) -> dict[str, str]:
+    out = {}
+    for part in ddl.split(","):
+        name, kind = part.split()
+        out[name] = kind
+    return out
+
+
+LISTING_NULL_PROFILE_SQL = listing_null_profile_sql(_ddl_kinds(LISTING_DDL))

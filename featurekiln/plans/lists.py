@@ -198,3 +198,91 @@ def sparse_pca_loadings(spark: SparkSession, tables_dir: str, k: int = SPARSE_CO
     names = sparse_attributes(spark, tables_dir)
     rows = drop_repeats(_listings(spark, tables_dir))
     return fit_attribute_components(rows, names, k).drop("params")
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+
+_TRIM = "regexp_replace({t}, '^\\s+|\\s+$', '', 'g')"
+
+
+def parsed_list_sql(c: str) -> str:
+    """The code-list parser in DuckDB SQL: inner text split on ',', tokens to int or NULL."""
+    tok = _TRIM.format(t="t")
+    return (
+        f"list_transform(string_split(CASE WHEN {c} IS NULL THEN NULL WHEN length({c}) >= 2 THEN substring({c}, 2, length({c}) - 2) ELSE '' END, ','), "
+        f"lambda t: CASE WHEN regexp_matches({tok}, '^[+-]?[0-9]+(\\.[0-9]+)?$') "
+        f"THEN TRY_CAST(regexp_extract({tok}, '^([+-]?[0-9]+)', 1) AS INTEGER) END)"
+    )
+
+
+_VOCAB_CTE = """vlines AS (SELECT DISTINCT line_no, line FROM resource_lines WHERE resource = 'equipment_type_array.csv'),
+vfirst AS (SELECT arg_min(line, line_no) AS line FROM vlines WHERE regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''),
+ventries AS (SELECT regexp_replace(unnest(string_split(line, ',')), '^\\s+|\\s+$', '', 'g') AS entry,
+                    generate_subscripts(string_split(line, ','), 1) AS raw_pos FROM vfirst),
+vocab AS (SELECT CAST(row_number() OVER (ORDER BY raw_pos) - 1 AS INTEGER) AS position, CAST(entry AS INTEGER) AS code
+          FROM ventries WHERE entry <> '')"""
+
+VOCABULARY_SQL = "WITH " + _VOCAB_CTE + "\nSELECT position, code FROM vocab"
+
+SPARSE_ATTRIBUTES_SQL = """
+WITH s AS (SELECT DISTINCT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS column_name
+           FROM resource_lines WHERE resource = 'value_sparse_attribute.txt'),
+f AS (SELECT column_name, min(line_no) AS line_no FROM s WHERE column_name <> '' GROUP BY column_name)
+SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS position, column_name FROM f
+"""
+
+PARSED_LISTS_SQL = (
+    "SELECT listing_key, batch_id, "
+    + ", ".join(f"{parsed_list_sql(c)} AS {c}" for c in PARSE_ORDER)
+    + " FROM listings"
+)
+
+MULTI_HOT_RANGE_SQL = (
+    "SELECT listing_key, batch_id, "
+    + ", ".join(
+        f"list_transform(range(0, {w}), lambda i: CASE WHEN coalesce(list_contains({parsed_list_sql(c)}, CAST(i AS INTEGER)), false) "
+        f"THEN 1.0 ELSE 0.0 END) AS {c}"
+        for c, w in RANGE_LISTS.items()
+    )
+    + " FROM listings"
+)
+
+MULTI_HOT_VOCABULARY_SQL = "WITH " + _VOCAB_CTE + f""",
+firsts AS (SELECT position, code, position = min(position) OVER (PARTITION BY code) AS is_first FROM vocab),
+slots AS (SELECT list(CASE WHEN is_first THEN code END ORDER BY position) AS codes FROM firsts)
+SELECT l.listing_key, l.batch_id,
+       list_transform(slots.codes, lambda v: CASE WHEN v IS NOT NULL
+                                             AND coalesce(list_contains({parsed_list_sql('l.list_equipment')}, v), false)
+                                        THEN 1.0 ELSE 0.0 END) AS list_equipment
+FROM listings l, slots
+"""
+
+LIST_CODE_FREQUENCY_SQL = "WITH " + _VOCAB_CTE + ",\ncodes AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, unnest(list_distinct(list_filter({parsed_list_sql(c)}, lambda x: x IS NOT NULL))) AS code FROM listings"
+    for c in PARSE_ORDER
+) + ")\nSELECT column_name, code, count(*) AS n_rows, CASE column_name " + " ".join(
+    f"WHEN '{c}' THEN code >= 0 AND code < {w}" for c, w in RANGE_LISTS.items()
+) + " ELSE code IN (SELECT code FROM vocab) END AS in_encoding\nFROM codes GROUP BY column_name, code"
+
+
+def _quality_sql(c: str) -> str:
+    p = parsed_list_sql(c)
+    codes = f"list_filter({p}, lambda x: x IS NOT NULL)"
+    has_null = f"(len(list_filter({p}, lambda x: x IS NULL)) > 0)"
+    empty = f"(len({p}) = 1 AND {has_null})"
+    if c in RANGE_LISTS:
+        oor = f"(len(list_filter({codes}, lambda x: x < 0 OR x >= {RANGE_LISTS[c]})) > 0)"
+    else:
+        oor = f"(len(list_filter({codes}, lambda x: NOT list_contains(vl.codes, x))) > 0)"
+    rep = f"(len(list_distinct({codes})) < len({codes}))"
+    return f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+       count(*) FILTER (WHERE {empty}) AS n_empty, count(*) FILTER (WHERE {has_null} AND NOT {empty}) AS n_bad_token,
+       count(*) FILTER (WHERE {oor}) AS n_out_of_range, count(*) FILTER (WHERE {rep}) AS n_repeated,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {has_null} AND NOT {oor} AND NOT {rep}) AS n_clean
+FROM listings, vl"""
+
+
+CODE_LIST_QUALITY_SQL = (
+    "WITH " + _VOCAB_CTE + ", vl AS (SELECT list(code) AS codes FROM vocab)\n"
+    + "\nUNION ALL\n".join(_quality_sql(c) for c in PARSE_ORDER)
+)

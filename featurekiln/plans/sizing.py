@@ -42,3 +42,26 @@ def approx_listings_per_agency(spark: SparkSession, tables_dir: str) -> DataFram
     return df.groupBy("agency_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("listing_key", RSD).alias("approx_listings")
     )
+
+
+# Reference SQL (DuckDB, tables as views): the exact counts, with the exact
+# count standing in for the estimate (it passes any error bound).
+def _list_values_sql(c: str) -> str:
+    from featurekiln.plans.lists import parsed_list_sql
+
+    return f"SELECT '{c}' AS column_name, CAST(unnest({parsed_list_sql(c)}) AS VARCHAR) AS value FROM listings"
+
+
+EXACT_CARDINALITY_SQL = (
+    "WITH v AS ("
+    + " UNION ALL ".join(
+        [f"SELECT '{c}' AS column_name, {c} AS value FROM listings" for c in CATEGORY_COLUMNS]
+        + [_list_values_sql(c) for c in LIST_COLUMNS]
+    )
+    + ")\nSELECT column_name, count(DISTINCT value) AS true_distinct, count(DISTINCT value) AS approx_distinct "
+    + "FROM v WHERE value IS NOT NULL GROUP BY column_name"
+)
+
+EXACT_LISTINGS_PER_AGENCY_SQL = """
+SELECT agency_id, count(*) AS n_rows, count(DISTINCT listing_key) AS approx_listings FROM listings GROUP BY agency_id
+"""
