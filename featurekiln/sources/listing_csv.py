@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -36,24 +38,33 @@ def write_listing_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_listing_csv(spark: SparkSession, path: str, ddl: str = LISTING_DDL) -> tuple[DataFrame, DataFrame]:
+def read_listing_csv(
+    spark: SparkSession, path: str, ddl: str = LISTING_DDL, staging: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Read delivered CSV files with the declared schema.
 
     Returns ``(rows, rejected)``: the lines that fit the schema, typed, and
-    the lines that do not, with their file and raw text.
+    the lines that do not, with their file and raw text.  The files are
+    parsed once against the whole schema and the parse is written as
+    Parquet under ``staging`` (default: a fresh folder in the work root);
+    both outputs are read from there, so a malformed line is judged on
+    every column and neither output re-parses the text.
     """
+    from featurekiln.sources.tables import materialize, new_run_dir
+
     schema = T.StructType.fromDDL(ddl).add(CORRUPT, T.StringType())
+    fields = [f.name for f in T.StructType.fromDDL(ddl).fields]
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)
         .csv(path)
-        .withColumn("_source_file", F.input_file_name())
+        .select(*fields, F.col(CORRUPT).alias("_line"), F.input_file_name().alias("_source_file"))
     )
-    fields = [f.name for f in T.StructType.fromDDL(ddl).fields]
-    rows = raw.filter(F.col(CORRUPT).isNull()).select(*fields)
-    rejected = raw.filter(F.col(CORRUPT).isNotNull()).select(
-        F.col("_source_file").alias("source_file"), F.col(CORRUPT).alias("line")
+    parsed = materialize(raw, staging or f"{new_run_dir(spark, 'listing_csv')}/parsed")
+    rows = parsed.filter(F.col("_line").isNull()).select(*fields)
+    rejected = parsed.filter(F.col("_line").isNotNull()).select(
+        F.col("_source_file").alias("source_file"), F.col("_line").alias("line")
     )
     return rows, rejected
 
