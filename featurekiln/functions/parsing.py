@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Code-list token: optional sign, digits, optional fraction that is dropped.
 CODE_TOKEN_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around numbers and tokens: blank, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,8 +25,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove surrounding white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding white space (blanks, tabs, line breaks) in one linear pass."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -57,6 +58,34 @@ def parse_code_list(c: Column | str) -> Column:
     return F.transform(F.split(inner, ","), parse_code_token)
 
 
+# One well-formed token between commas (or the ends): its integer part is captured.
+_CODE_IN_LIST = r"(?:^|,)\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*(?=,|$)"
+
+
+def well_formed_codes(c: Column | str) -> Column:
+    """The integer codes of the well-formed tokens of a list text, bad tokens left out.
+
+    Same tokens and values as ``parse_code_list`` without its NULL elements,
+    computed with one regular expression per text and an element-wise
+    ``try_cast``, all inside generated code.  NULL text gives NULL.
+    """
+    text = _col(c)
+    inner = text.substr(F.lit(2), F.length(text) - F.lit(2))
+    return F.regexp_extract_all(inner, F.lit(_CODE_IN_LIST), 1).try_cast("array<int>")
+
+
+def range_slots(c: Column | str, width: int) -> Column:
+    """Distinct codes of a list text inside 0 .. width - 1 (never NULL)."""
+    allowed = F.array(*[F.lit(i) for i in range(width)])
+    return F.coalesce(F.array_intersect(well_formed_codes(c), allowed), F.array().cast("array<int>"))
+
+
+def vocabulary_codes(c: Column | str, vocabulary: list[int]) -> Column:
+    """Distinct codes of a list text that appear in the vocabulary (never NULL)."""
+    allowed = F.array(*[F.lit(int(v)) for v in dict.fromkeys(vocabulary)])
+    return F.coalesce(F.array_intersect(well_formed_codes(c), allowed), F.array().cast("array<int>"))
+
+
 def valid_range_codes(codes: Column, width: int) -> Column:
     """Distinct non-NULL codes inside 0 .. width - 1."""
     kept = F.filter(codes, lambda x: x.isNotNull() & (x >= 0) & (x < width))

@@ -22,7 +22,8 @@ def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
 
     All columns are counted in one aggregate over exploded ``(column, label)``
     pairs; map-side partial aggregation keeps a dominant label from
-    overloading one task.  Ranking runs on the small label table.
+    overloading one task.  Each column's NULL row carries the NULL count and
+    the label count; ranking runs on the small label table.
     """
     pairs = df.select(
         F.explode(
@@ -30,24 +31,23 @@ def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
         ).alias("p")
     ).select("p.*")
     counts = pairs.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n_rows"))
-    labelled = counts.filter(F.col("label").isNotNull())
-    ranked = labelled.withColumn(
+    per_column = Window.partitionBy("column_name")
+    ranked = counts.withColumn(
         "index",
-        (
-            F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("label"))) - 1
-        ).cast("double"),
+        F.when(
+            F.col("label").isNotNull(),
+            F.row_number().over(per_column.orderBy(F.col("label").isNull(), F.desc("n_rows"), F.asc("label"))) - 1,
+        ).otherwise(F.count("label").over(per_column)).cast("double"),
     )
+    # Columns without any NULL still get their NULL row (count 0); an empty input gets one per column.
     spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    n_labels = labelled.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_labels"))
-    n_null = counts.filter(F.col("label").isNull()).select("column_name", F.col("n_rows").alias("n_null"))
-    null_rows = names.join(n_labels, "column_name", "left").join(n_null, "column_name", "left").select(
-        "column_name",
-        F.lit(None).cast("string").alias("label"),
-        F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.col("n_labels"), F.lit(0)).cast("double").alias("index"),
+    zero = spark.createDataFrame([(c, None, 0, None) for c in columns], "column_name string, label string, n_rows bigint, index double")
+    missing_null = zero.join(ranked.filter(F.col("label").isNull()).select("column_name"), "column_name", "left_anti")
+    label_total = ranked.groupBy("column_name").agg(F.count("label").cast("double").alias("n_labels"))
+    filled = missing_null.join(label_total, "column_name", "left").select(
+        "column_name", "label", "n_rows", F.coalesce(F.col("n_labels"), F.lit(0.0)).alias("index")
     )
-    return ranked.select("column_name", "label", F.col("n_rows").cast("bigint"), "index").unionByName(null_rows)
+    return ranked.select("column_name", "label", F.col("n_rows").cast("bigint"), "index").unionByName(filled)
 
 
 def label_counts(levels: DataFrame) -> dict[str, int]:

@@ -94,11 +94,8 @@ def required_columns(roles: ListingRoles, sparse_attributes: list[str]) -> list[
     return out
 
 
-def schema_check(spark, schema: T.StructType, sparse_attributes: list[str], roles: ListingRoles = DEFAULT_ROLES) -> DataFrame:
-    """One row per required column: role, presence, Spark type and whether the type fits the role.
-
-    Works on the schema alone, so it runs before any data is read.
-    """
+def schema_rows(schema: T.StructType, sparse_attributes: list[str], roles: ListingRoles = DEFAULT_ROLES) -> list[tuple]:
+    """``(column_name, role, present, spark_type, ok)`` per required column, from the schema alone."""
     types = {f.name: f.dataType for f in schema.fields}
     rows = []
     seen = set()
@@ -108,11 +105,22 @@ def schema_check(spark, schema: T.StructType, sparse_attributes: list[str], role
         seen.add(name)
         t = types.get(name)
         rows.append((name, role, t is not None, t.simpleString() if t is not None else None, t is not None and _role_fits(role, t)))
-    return spark.createDataFrame(rows, "column_name string, role string, present boolean, spark_type string, ok boolean")
+    return rows
+
+
+def schema_check(spark, schema: T.StructType, sparse_attributes: list[str], roles: ListingRoles = DEFAULT_ROLES) -> DataFrame:
+    """One row per required column: role, presence, Spark type and whether the type fits the role.
+
+    Works on the schema alone, so it runs before any data is read.
+    """
+    return spark.createDataFrame(
+        schema_rows(schema, sparse_attributes, roles),
+        "column_name string, role string, present boolean, spark_type string, ok boolean",
+    )
 
 
-def assert_schema(check: DataFrame) -> None:
+def assert_schema(schema: T.StructType, sparse_attributes: list[str], roles: ListingRoles = DEFAULT_ROLES) -> None:
     """Stop the job when a required column is missing or has the wrong type."""
-    bad = [r["column_name"] for r in check.collect() if not r["ok"]]
+    bad = [r[0] for r in schema_rows(schema, sparse_attributes, roles) if not r[4]]
     if bad:
         raise ValueError(f"input does not fit the feature job: {bad}")

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.fill import fill_by_type
-from featurekiln.functions.parsing import parse_code_list, valid_range_codes, vocabulary_slots
+from featurekiln.functions.parsing import range_slots, vocabulary_codes
 
 # Vector elements summed per aggregate row; wide lists are split into chunks of this size.
 CHUNK = 64
@@ -61,12 +61,26 @@ class ListSpec:
     def size(self) -> int:
         return self.width if self.width is not None else len(self.vocabulary)
 
-    def slots(self, text: Column) -> Column:
-        """Distinct set slots of the list text."""
-        codes = parse_code_list(text)
+    def items(self) -> list[int]:
+        """Distinct codes the encoder counts, in slot order (a repeated vocabulary code counts at its first slot)."""
         if self.width is not None:
-            return F.coalesce(valid_range_codes(codes, self.width), F.array().cast("array<int>"))
-        return F.coalesce(vocabulary_slots(codes, list(self.vocabulary)), F.array().cast("array<int>"))
+            return list(range(self.width))
+        return list(dict.fromkeys(int(v) for v in self.vocabulary))
+
+    def item_slots(self) -> list[int]:
+        """Slot of each item: its first position in the vocabulary, or the code itself."""
+        if self.width is not None:
+            return self.items()
+        first: dict[int, int] = {}
+        for pos, code in enumerate(self.vocabulary):
+            first.setdefault(int(code), pos)
+        return [first[v] for v in self.items()]
+
+    def present(self, text: Column) -> Column:
+        """Distinct counted codes of a list text (never NULL)."""
+        if self.width is not None:
+            return range_slots(text, self.width)
+        return vocabulary_codes(text, list(self.vocabulary))
 
     def slot_codes(self) -> list[int]:
         return list(range(self.width)) if self.width is not None else list(self.vocabulary)
@@ -92,47 +106,79 @@ def top_components(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, flo
     return comps, values[order], float(np.trace(cov))
 
 
-def _is_set(slots: Column):
-    return lambda i: F.when(F.array_contains(slots, i), F.lit(1.0)).otherwise(F.lit(0.0))
-
-
-def _tag(k: int, c: int, chunk: Column):
-    return lambda slot: F.struct(
-        F.lit(k).alias("k"), slot.alias("slot"), F.lit(c).alias("chunk"), chunk.alias("x")
-    )
+def _chunk_of(items: list[int]):
+    values = F.array(*[F.lit(v) for v in items])
+    return F.transform(values, lambda v: F.when(F.array_contains(F.col("codes"), v), F.col("n")).otherwise(F.lit(0).cast("bigint")))
 
 
 def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[str, np.ndarray]]:
-    """Row count and exact co-occurrence matrix of every list, from one aggregate."""
-    slot_cols = [spec.slots(F.col(spec.column)).alias(f"__s{k}") for k, spec in enumerate(specs)]
-    staged = df.select(*slot_cols)
-    items = [F.array(F.struct(F.lit(-1).alias("k"), F.lit(-1).alias("slot"), F.lit(-1).alias("chunk"),
-                              F.array().cast("array<double>").alias("x")))]
+    """Row count and exact co-occurrence counts of every list's items.
+
+    Pass 1 (over the rows): one grouped count of the raw list texts, all
+    lists at once.  No text is parsed here; partial aggregation before the
+    shuffle collapses the many rows sharing a text (an empty list, a common
+    bundle) inside each task, so a dominant text costs nothing extra.
+    Pass 2 (over the distinct texts, a small table): each text is parsed
+    once into its set of codes, texts with the same set are merged, and
+    each set adds its count to ``G[i][j]`` for every pair of its codes, as
+    chunks of ``CHUNK`` columns summed per (list, chunk, code).  The
+    distinct-text table is checkpointed between the passes (in
+    spark.checkpoint.dir), so pass 1 runs once and pass 2 restarts from it
+    if an executor is lost.  Matrices are indexed by item (see
+    ``ListSpec.items``).
+    """
+    parts = [df.select(F.lit(k).alias("k"), F.col(spec.column).alias("text")) for k, spec in enumerate(specs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    texts = union.groupBy("k", "text").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+
+    empty = F.lit(None).cast("array<bigint>")
+    branches = [texts.filter(F.col("k") == 0).select(F.lit(-1).alias("k"), F.lit(-1).alias("chunk"), F.lit(-1).alias("code"), "n", empty.alias("x"))]
     for k, spec in enumerate(specs):
-        s = F.col(f"__s{k}")
-        n_chunks = (spec.size + CHUNK - 1) // CHUNK
-        for c in range(n_chunks):
-            lo, hi = c * CHUNK, min((c + 1) * CHUNK, spec.size)
-            chunk = F.transform(F.sequence(F.lit(lo), F.lit(hi - 1)), _is_set(s))
-            items.append(F.transform(s, _tag(k, c, chunk)))
-    exploded = staged.select(F.explode(F.concat(*items)).alias("e")).select("e.*")
-    sums = exploded.groupBy("k", "slot", "chunk").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(F.get(F.col("x"), j)).alias(f"v{j}") for j in range(CHUNK)]
+        items = spec.items()
+        sets = (
+            texts.filter(F.col("k") == k)
+            .select(F.array_sort(spec.present(F.col("text"))).alias("codes"), "n")
+            .groupBy("codes")
+            .agg(F.sum("n").alias("n"))
+        )
+        for c in range(0, (len(items) + CHUNK - 1) // CHUNK):
+            branches.append(
+                sets.select(
+                    F.lit(k).alias("k"), F.lit(c).alias("chunk"), F.explode("codes").alias("code"), "n",
+                    _chunk_of(items[c * CHUNK : (c + 1) * CHUNK]).alias("x"),
+                )
+            )
+    pairs = branches[0]
+    for b in branches[1:]:
+        pairs = pairs.unionByName(b)
+    sums = pairs.groupBy("k", "chunk", "code").agg(
+        F.sum("n").alias("n"), *[F.sum(F.get(F.col("x"), j)).alias(f"v{j}") for j in range(CHUNK)]
     )
     rows = sums.collect()
     n_rows = 0
-    mats = {spec.output: np.zeros((spec.size, spec.size)) for spec in specs}
+    index = [{v: i for i, v in enumerate(spec.items())} for spec in specs]
+    mats = {spec.output: np.zeros((len(spec.items()), len(spec.items()))) for spec in specs}
     for r in rows:
         if r["k"] == -1:
             n_rows = int(r["n"])
             continue
         spec = specs[r["k"]]
         lo = r["chunk"] * CHUNK
-        width = min(CHUNK, spec.size - lo)
-        mats[spec.output][r["slot"], lo : lo + width] = [r[f"v{j}"] or 0.0 for j in range(width)]
+        width = min(CHUNK, len(spec.items()) - lo)
+        mats[spec.output][index[r["k"]][r["code"]], lo : lo + width] = [float(r[f"v{j}"] or 0) for j in range(width)]
     return n_rows, mats
 
 
+def _expand_to_slots(item_counts: np.ndarray, spec: ListSpec) -> np.ndarray:
+    """Item co-occurrence placed on the slot grid; slots of repeated vocabulary codes stay zero."""
+    slots = spec.item_slots()
+    full = np.zeros((spec.size, spec.size))
+    full[np.ix_(slots, slots)] = item_counts
+    return full
+
+
 def covariance_from_counts(g: np.ndarray, n: int) -> np.ndarray:
     if n < 2:
         raise ValueError("principal components need at least two rows")
@@ -145,7 +191,8 @@ def fit_list_loadings(df: DataFrame, specs: list[ListSpec]) -> DataFrame:
     n, mats = list_cooccurrence(df, specs)
     out = []
     for spec in specs:
-        cov = covariance_from_counts(mats[spec.output], n)
+        counts = _expand_to_slots(mats[spec.output], spec)
+        cov = covariance_from_counts(counts, n)
         comps, values, trace = top_components(cov, 1)
         explained = float(values[0] / trace) if trace != 0 else float("nan")
         for slot, code in enumerate(spec.slot_codes()):
@@ -156,9 +203,14 @@ def fit_list_loadings(df: DataFrame, specs: list[ListSpec]) -> DataFrame:
 
 
 def list_score(spec: ListSpec, loadings: list[float], text: Column) -> Column:
-    """Score of one list on its first component: the sum of the loadings of its distinct set slots."""
-    w = F.array(*[F.lit(float(v)) for v in loadings])
-    return F.aggregate(spec.slots(text), F.lit(0.0), lambda acc, s: acc + F.element_at(w, s + 1))
+    """Score of one list on its first component: the sum of the loadings of its distinct counted codes."""
+    items = spec.items()
+    weights = [float(loadings[slot]) for slot in spec.item_slots()]
+    if spec.width is not None:
+        w = F.array(*[F.lit(v) for v in weights])
+        return F.aggregate(spec.present(text), F.lit(0.0), lambda acc, code: acc + F.element_at(w, code + 1))
+    table = F.map_from_arrays(F.array(*[F.lit(v) for v in items]), F.array(*[F.lit(v) for v in weights]))
+    return F.aggregate(spec.present(text), F.lit(0.0), lambda acc, code: acc + F.element_at(table, code))
 
 
 def loadings_by_column(loadings: DataFrame) -> dict[str, list[float]]:

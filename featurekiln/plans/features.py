@@ -35,7 +35,7 @@ from featurekiln.operators.cleaning import (
     with_row_id,
 )
 from featurekiln.operators.currency import money_to_usd, money_to_usd_at_arrival, rate_map_literal, rate_table_as_of
-from featurekiln.operators.quality import assert_feature_table, assert_schema, feature_check, schema_check
+from featurekiln.operators.quality import assert_feature_table, assert_schema, feature_check
 from featurekiln.operators.reduction import ListSpec, apply_attribute_components, apply_list_loadings
 from featurekiln.plans.categories import default_cutoff, fitted_levels
 from featurekiln.plans.lists import fitted_attribute_components, fitted_list_loadings
@@ -162,7 +162,7 @@ def run_feature_job(
     interrupted earlier attempt leaves nothing behind.
     """
     sparse = resources.load_sparse_attributes(resource_lines)
-    assert_schema(schema_check(spark, listings.schema, sparse, roles))
+    assert_schema(listings.schema, sparse, roles)
     vocab = resources.load_vocabulary(resource_lines)
     as_of = rate_source.latest_snapshot_time(fetches) if as_of is None else as_of
     staging = new_run_dir(spark, "feature_job_staging")
@@ -249,7 +249,7 @@ def score_new_batches(
     half-written by a stopped run is replaced, never appended to.
     """
     sparse = resources.load_sparse_attributes(resource_lines)
-    assert_schema(schema_check(spark, listings.schema, sparse, roles))
+    assert_schema(listings.schema, sparse, roles)
     vocab = resources.load_vocabulary(resource_lines)
     cut = F.lit(cutoff).cast("timestamp")
     staging = new_run_dir(spark, "new_batch_staging")

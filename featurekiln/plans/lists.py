@@ -9,7 +9,7 @@ from featurekiln.functions.parsing import multi_hot_range as range_vector
 from featurekiln.functions.parsing import multi_hot_vocabulary as vocabulary_vector
 from featurekiln.functions.parsing import parse_code_list
 from featurekiln.operators.cleaning import drop_repeats
-from featurekiln.operators.models import load_model, save_model, check_params
+from featurekiln.operators.models import check_params, load_model, save_model
 from featurekiln.operators.reduction import (
     ListSpec,
     apply_attribute_components,
@@ -133,21 +133,28 @@ def code_list_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_list_loadings(spark: SparkSession, rows: DataFrame, specs: list[ListSpec], model_dir: str) -> dict[str, list[float]]:
-    """Per list, load the saved loadings or fit (all missing lists in one pass) and save them."""
+    """Per list, the saved loadings, or a fit of all missing lists in one pass, saved.
+
+    All lists share one model table under ``<model_dir>/list_loadings``,
+    one folder per list (``column_name=<list>``), so reuse is one read and
+    a fit is one write whatever the number of lists.
+    """
+    path = f"{model_dir}/list_loadings"
+    saved = load_model(spark, path)
     out: dict[str, list[float]] = {}
     missing = []
     for spec in specs:
-        saved = load_model(spark, f"{model_dir}/list_{spec.output}")
-        if saved is None:
-            missing.append(spec)
-            continue
-        check_params(saved, spec.params(), f"list {spec.output}")
-        out.update(loadings_by_column(saved))
+        if saved is not None:
+            mine = saved.filter(F.col("column_name") == spec.output)
+            if mine.limit(1).count():
+                check_params(mine, spec.params(), f"list {spec.output}")
+                out.update(loadings_by_column(mine))
+                continue
+        missing.append(spec)
     if missing:
         fitted = fit_list_loadings(rows, missing)
-        for spec in missing:
-            saved = save_model(fitted.filter(F.col("column_name") == spec.output), f"{model_dir}/list_{spec.output}")
-            out.update(loadings_by_column(saved))
+        fitted.write.mode("append").partitionBy("column_name").parquet(path)
+        out.update(loadings_by_column(fitted))
     return out
 
 

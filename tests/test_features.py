@@ -54,7 +54,8 @@ def test_models_saved_and_reused_on_rerun(spark, tiny, first_run):
     root, reference = first_run
     models = f"{root}/models"
     saved = sorted(os.listdir(models))
-    assert "category_ranks" in saved and "sparse_components" in saved and "list_room_list" in saved
+    assert "category_ranks" in saved and "sparse_components" in saved and "list_loadings" in saved
+    assert "column_name=room_list" in os.listdir(f"{models}/list_loadings")
     stamp = os.path.getmtime(f"{models}/category_ranks")
     listings, fetches, lines = _inputs(spark, tiny)
     again = run_feature_job(spark, listings, fetches, lines, f"{root}/out", models)
