@@ -54,11 +54,16 @@ def batch_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def held_back_batches(check: DataFrame) -> DataFrame:
-    """Batches the feature job must not encode until their delivery is reconciled."""
+def not_ok(check: DataFrame) -> DataFrame:
+    """Rows of a manifest check whose delivery is not reconciled."""
     return check.filter(F.col("status") != "ok")
 
 
+def held_back_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches the feature job must not encode until their delivery is reconciled, with the reason."""
+    return not_ok(batch_manifest_check(spark, tables_dir))
+
+
 def late_rows_by_batch(spark: SparkSession, tables_dir: str, delay_days: int = 30) -> DataFrame:
     """Per batch: lines without update time, lines updated long before arrival, lines updated after it."""
     df = read_table(spark, tables_dir, "listings")
