@@ -24,6 +24,8 @@ from featurekiln.functions.parsing import parse_decimal
 from featurekiln.sources.rates import MAX_CURRENCIES, rates_as_of, rates_at_times
 
 BASE_CURRENCY = "USD"
+# Distinct arrival times (delivery batches) whose rate maps are broadcast.
+MAX_ARRIVAL_TIMES = 1_000_000
 
 
 def rate_table_as_of(fetches: DataFrame, as_of, base: str = BASE_CURRENCY) -> dict[str, float]:
@@ -75,8 +77,15 @@ def rate_maps_at_arrival(fetches: DataFrame, df: DataFrame, time_col: str = "rec
 def money_to_usd_at_arrival(
     df: DataFrame, fetches: DataFrame, pairs, time_col: str = "received_at", drop_codes: bool = True
 ) -> DataFrame:
-    """Convert every pair with the rates valid at each row's arrival time (one join on that time)."""
-    maps = rate_maps_at_arrival(fetches, df, time_col)
+    """Convert every pair with the rates valid at each row's arrival time (one join on that time).
+
+    The per-time rate maps (one row per distinct arrival time) are broadcast
+    after their size is checked, so a delivery holding a large share of the
+    rows is never gathered into one join task.
+    """
+    from featurekiln.sources.tables import checked_broadcast
+
+    maps = checked_broadcast(rate_maps_at_arrival(fetches, df, time_col), MAX_ARRIVAL_TIMES)
     joined = df.join(maps, F.col(time_col) == F.col("as_of"), "left").drop("as_of")
     rate_map = F.coalesce(F.col("__rates"), F.create_map().cast("map<string,double>"))
     out = joined.withColumns(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +48,33 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
+
+    The table is checkpointed first (in spark.checkpoint.dir), so counting it
+    does not compute it twice and a join reads it from the checkpoint.
+    Beyond the bound the join stays a shuffle join, where adaptive execution
+    splits skewed keys.
+    """
+    small = df.checkpoint(eager=True)
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small artifact (one line, model-sized) as exactly one file at ``path``, replacing it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """Read a file written by ``write_small_text``."""
+    rows = spark.read.option("wholetext", "true").text(path).collect()
+    return rows[0]["value"] if rows else ""

@@ -89,3 +89,20 @@ def test_catalog_entries_and_check(spark):
     assert [r["code"] for r in vocab.orderBy("position").collect()] == [0, 1, 2]
     with pytest.raises(Exception):
         catalogs.build_vocabulary(docs, "room", 2).collect()
+
+
+def test_vocabulary_line_written_without_line_break(spark, scratch):
+    from featurekiln.sources.tables import read_small_text
+
+    # Made-up catalog document for the test, with a repeated code.
+    docs = spark.createDataFrame(
+        [(1, "equipment_type", 1, '{"b": {"value": 20}, "a": {"value": "10"}, "c": {"value": 20}}')],
+        "catalog_doc_id bigint, catalog string, version int, body string",
+    )
+    vocab = catalogs.build_vocabulary(docs, "equipment_type", 1)
+    path = f"{scratch}/equipment_type_array.csv"
+    assert catalogs.write_vocabulary_line(vocab, path) == "10,20,20"
+    with open(path) as fh:
+        assert fh.read() == "10,20,20"
+    catalogs.write_vocabulary_line(catalogs.build_vocabulary(docs, "equipment_type"), path)
+    assert read_small_text(spark, path) == "10,20,20"
