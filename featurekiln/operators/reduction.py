@@ -111,6 +111,31 @@ def _chunk_of(items: list[int]):
     return F.transform(values, lambda v: F.when(F.array_contains(F.col("codes"), v), F.col("n")).otherwise(F.lit(0).cast("bigint")))
 
 
+# Distinct code sets accumulated on the driver; beyond this the sums stay distributed.
+MAX_DRIVER_SETS = 200_000
+_BLOCK = 50_000
+
+
+def _accumulate(mats: dict[str, np.ndarray], specs: list[ListSpec], rows) -> int:
+    """Add ``n x outer(set)`` of every (list, code set, n) row to the item matrices; return the row count."""
+    n_rows = 0
+    for k, spec in enumerate(specs):
+        index = {v: i for i, v in enumerate(spec.items())}
+        mine = [(r["codes"], r["n"]) for r in rows if r["k"] == k]
+        if k == 0:
+            n_rows = int(sum(n for _, n in mine))
+        for lo in range(0, len(mine), _BLOCK):
+            block = mine[lo : lo + _BLOCK]
+            x = np.zeros((len(block), len(index)))
+            counts = np.array([float(n) for _, n in block])
+            rr = np.repeat(np.arange(len(block)), [len(c) for c, _ in block])
+            cc = np.array([index[v] for c, _ in block for v in c], dtype=int)
+            if len(cc):
+                x[rr, cc] = 1.0
+            mats[spec.output] += x.T @ (x * counts[:, None])
+    return n_rows
+
+
 def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[str, np.ndarray]]:
     """Row count and exact co-occurrence counts of every list's items.
 
@@ -119,13 +144,13 @@ def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[s
     shuffle collapses the many rows sharing a text (an empty list, a common
     bundle) inside each task, so a dominant text costs nothing extra.
     Pass 2 (over the distinct texts, a small table): each text is parsed
-    once into its set of codes, texts with the same set are merged, and
-    each set adds its count to ``G[i][j]`` for every pair of its codes, as
-    chunks of ``CHUNK`` columns summed per (list, chunk, code).  The
-    distinct-text table is checkpointed between the passes (in
-    spark.checkpoint.dir), so pass 1 runs once and pass 2 restarts from it
-    if an executor is lost.  Matrices are indexed by item (see
-    ``ListSpec.items``).
+    once into its set of codes and texts with the same set are merged.
+    Each set then adds its count to ``G[i][j]`` for every pair of its codes:
+    with NumPy on the driver when the number of distinct sets is within a
+    checked bound, otherwise as distributed sums of ``CHUNK``-wide chunks per
+    (list, chunk, code).  Both intermediate tables are checkpointed (in
+    spark.checkpoint.dir), so each pass runs once and a lost executor
+    restarts from them.  Matrices are indexed by item (see ``ListSpec.items``).
     """
     parts = [df.select(F.lit(k).alias("k"), F.col(spec.column).alias("text")) for k, spec in enumerate(specs)]
     union = parts[0]
@@ -133,19 +158,28 @@ def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[s
         union = union.unionByName(p)
     texts = union.groupBy("k", "text").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
 
+    per_list = [
+        texts.filter(F.col("k") == k).select("k", F.array_sort(spec.present(F.col("text"))).alias("codes"), "n")
+        for k, spec in enumerate(specs)
+    ]
+    merged = per_list[0]
+    for p in per_list[1:]:
+        merged = merged.unionByName(p)
+    sets = merged.groupBy("k", "codes").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+
+    mats = {spec.output: np.zeros((len(spec.items()), len(spec.items()))) for spec in specs}
+    if sets.count() <= MAX_DRIVER_SETS:
+        n_rows = _accumulate(mats, specs, sets.collect())
+        return n_rows, mats
+
     empty = F.lit(None).cast("array<bigint>")
-    branches = [texts.filter(F.col("k") == 0).select(F.lit(-1).alias("k"), F.lit(-1).alias("chunk"), F.lit(-1).alias("code"), "n", empty.alias("x"))]
+    branches = [sets.filter(F.col("k") == 0).select(F.lit(-1).alias("k"), F.lit(-1).alias("chunk"), F.lit(-1).alias("code"), "n", empty.alias("x"))]
     for k, spec in enumerate(specs):
         items = spec.items()
-        sets = (
-            texts.filter(F.col("k") == k)
-            .select(F.array_sort(spec.present(F.col("text"))).alias("codes"), "n")
-            .groupBy("codes")
-            .agg(F.sum("n").alias("n"))
-        )
+        mine = sets.filter(F.col("k") == k)
         for c in range(0, (len(items) + CHUNK - 1) // CHUNK):
             branches.append(
-                sets.select(
+                mine.select(
                     F.lit(k).alias("k"), F.lit(c).alias("chunk"), F.explode("codes").alias("code"), "n",
                     _chunk_of(items[c * CHUNK : (c + 1) * CHUNK]).alias("x"),
                 )
@@ -156,11 +190,9 @@ def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[s
     sums = pairs.groupBy("k", "chunk", "code").agg(
         F.sum("n").alias("n"), *[F.sum(F.get(F.col("x"), j)).alias(f"v{j}") for j in range(CHUNK)]
     )
-    rows = sums.collect()
     n_rows = 0
     index = [{v: i for i, v in enumerate(spec.items())} for spec in specs]
-    mats = {spec.output: np.zeros((len(spec.items()), len(spec.items()))) for spec in specs}
-    for r in rows:
+    for r in sums.collect():
         if r["k"] == -1:
             n_rows = int(r["n"])
             continue

@@ -81,56 +81,75 @@ def _in_encoding(column: str, code: F.Column, vocab: list[int]) -> F.Column:
     return code.isin(*vocab) if vocab else F.lit(False)
 
 
+def list_text_counts(df: DataFrame, columns=PARSE_ORDER) -> DataFrame:
+    """``(column_name, text, n)``: how many rows carry each raw text of each list column.
+
+    List texts repeat heavily, so the reports below parse each distinct
+    text once instead of once per row; the grouped count merges repeats
+    inside each task before the shuffle.
+    """
+    parts = [df.select(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in columns]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("column_name", "text").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _in_encoding_any(column: F.Column, code: F.Column, vocab: list[int]) -> F.Column:
+    out = F.lit(False)
+    for c in PARSE_ORDER:
+        out = F.when(column == c, _in_encoding(c, code, vocab)).otherwise(out)
+    return out
+
+
 def list_code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows carrying each code of each list, including codes the encoder ignores."""
     vocab = vocabulary(spark, tables_dir)
-    df = _listings(spark, tables_dir)
-    def tagged(c):
-        return lambda x: F.struct(F.lit(c).alias("column_name"), x.alias("code"))
-
-    items = [
-        F.transform(F.array_distinct(F.filter(parse_code_list(c), lambda x: x.isNotNull())), tagged(c))
-        for c in PARSE_ORDER
-    ]
-    codes = df.select(F.explode(F.concat(*[F.coalesce(i, F.array().cast("array<struct<column_name:string,code:int>>")) for i in items])).alias("e")).select("e.*")
-    counts = codes.groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("n_rows"))
-    in_enc = F.lit(False)
-    for c in PARSE_ORDER:
-        in_enc = F.when(F.col("column_name") == c, _in_encoding(c, F.col("code"), vocab)).otherwise(in_enc)
-    return counts.withColumn("in_encoding", in_enc)
+    texts = list_text_counts(_listings(spark, tables_dir))
+    codes = texts.select(
+        "column_name", "n", F.explode(F.array_distinct(F.filter(parse_code_list("text"), lambda x: x.isNotNull()))).alias("code")
+    )
+    counts = codes.groupBy("column_name", "code").agg(F.sum("n").alias("n_rows"))
+    return counts.withColumn("in_encoding", _in_encoding_any(F.col("column_name"), F.col("code"), vocab))
 
 
-def _outside(column: str, vocab: list[int]):
-    return lambda x: ~_in_encoding(column, x, vocab)
+def _outside(vocab: list[int]):
+    return lambda x: ~_in_encoding_any(F.col("column_name"), x, vocab)
 
 
 def code_list_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per list column: NULL, empty, malformed, out-of-range and repeating texts, and clean ones."""
     vocab = vocabulary(spark, tables_dir)
-    df = _listings(spark, tables_dir)
-    aggs = []
-    for i, c in enumerate(PARSE_ORDER):
-        parsed = parse_code_list(c)
-        codes = F.filter(parsed, lambda x: x.isNotNull())
-        has_null = F.exists(parsed, lambda x: x.isNull())
-        empty = (F.size(parsed) == 1) & has_null
-        out_of_range = F.exists(codes, _outside(c, vocab))
-        repeated = F.size(F.array_distinct(codes)) < F.size(codes)
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"a{i}"),
-            F.count_if(empty).alias(f"b{i}"),
-            F.count_if(has_null & ~empty).alias(f"c{i}"),
-            F.count_if(out_of_range).alias(f"d{i}"),
-            F.count_if(repeated).alias(f"e{i}"),
-            F.count_if(F.col(c).isNotNull() & ~has_null & ~out_of_range & ~repeated).alias(f"f{i}"),
-        ]
-    wide = df.agg(F.count(F.lit(1)).alias("n"), *aggs)
-    parts = ", ".join(f"'{c}', n, a{i}, b{i}, c{i}, d{i}, e{i}, f{i}" for i, c in enumerate(PARSE_ORDER))
-    cols = ["n_rows", "n_null", "n_empty", "n_bad_token", "n_out_of_range", "n_repeated", "n_clean"]
-    return wide.selectExpr(f"stack({len(PARSE_ORDER)}, {parts}) as (column_name, {', '.join(cols)})").select(
-        "column_name", *[F.col(x).cast("bigint") for x in cols]
+    texts = list_text_counts(_listings(spark, tables_dir))
+    parsed = texts.select("column_name", "text", "n", parse_code_list("text").alias("p"))
+    codes = F.filter("p", lambda x: x.isNotNull())
+    has_null = F.exists("p", lambda x: x.isNull())
+    empty = (F.size("p") == 1) & has_null
+    out_of_range = F.exists(codes, _outside(vocab))
+    repeated = F.size(F.array_distinct(codes)) < F.size(codes)
+    flags = parsed.select(
+        "column_name",
+        "n",
+        F.col("text").isNull().alias("is_null"),
+        F.coalesce(empty, F.lit(False)).alias("is_empty"),
+        F.coalesce(has_null & ~empty, F.lit(False)).alias("bad"),
+        F.coalesce(out_of_range, F.lit(False)).alias("oor"),
+        F.coalesce(repeated, F.lit(False)).alias("rep"),
     )
 
+    def weighted(cond: F.Column) -> F.Column:
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
+
+    return flags.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"),
+        weighted(F.col("is_null")).alias("n_null"),
+        weighted(F.col("is_empty")).alias("n_empty"),
+        weighted(F.col("bad")).alias("n_bad_token"),
+        weighted(F.col("oor")).alias("n_out_of_range"),
+        weighted(F.col("rep")).alias("n_repeated"),
+        weighted(~F.col("is_null") & ~F.col("is_empty") & ~F.col("bad") & ~F.col("oor") & ~F.col("rep")).alias("n_clean"),
+    ).select("column_name", *[F.col(c).cast("bigint") for c in ("n_rows", "n_null", "n_empty", "n_bad_token", "n_out_of_range", "n_repeated", "n_clean")])
+
 
 def fitted_list_loadings(spark: SparkSession, rows: DataFrame, specs: list[ListSpec], model_dir: str) -> dict[str, list[float]]:
     """Per list, the saved loadings, or a fit of all missing lists in one pass, saved.

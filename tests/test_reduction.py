@@ -121,3 +121,16 @@ def test_attribute_components_need_rows_and_width(spark):
         fit_attribute_components(df, ["a", "b"], 5)
     with pytest.raises(ValueError):
         fit_attribute_components(df, ["a", "b"], 2)
+
+
+def test_distributed_and_driver_cooccurrence_agree(spark, odd, monkeypatch):
+    from featurekiln.operators import reduction
+
+    df = read_table(spark, odd, "listings")
+    specs = [ListSpec("list_rooms", "room_list", width=80), ListSpec("list_equipment", "list_equipment", vocabulary=(10, 20, 10, 30, 140))]
+    n1, driver = reduction.list_cooccurrence(df, specs)
+    monkeypatch.setattr(reduction, "MAX_DRIVER_SETS", 0)
+    n2, distributed = reduction.list_cooccurrence(df, specs)
+    assert n1 == n2 == df.count()
+    for name in driver:
+        assert np.array_equal(driver[name], distributed[name])
