@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurekiln.operators.quality import feature_check
-from featurekiln.operators.reduction import ListSpec, fit_list_loadings
-from featurekiln.plans import features, lists
+from featurekiln.operators.reduction import ListSpec
+from featurekiln.plans import features
 from featurekiln.plans.categories import default_cutoff
 from featurekiln.plans.features import FEATURE_COLUMNS, run_feature_job, score_new_batches
 from featurekiln.sources.tables import read_table

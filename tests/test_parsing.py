@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurekiln.functions.fill import fill_by_type, replace_neg_infinity
 from featurekiln.functions.parsing import (

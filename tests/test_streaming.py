@@ -74,10 +74,23 @@ def test_daily_counts_drop_lines_behind_the_watermark(spark, scratch):
     second = [line(3, 2, d(2025, 3, 2), d(2025, 1, 28, 12)),  # day ends 01-29 00:00, before the watermark: dropped
               line(4, 2, d(2025, 3, 2), d(2025, 1, 29, 12)),  # day ends 01-30 00:00, after it: kept
               line(5, 2, d(2025, 3, 2), d(2025, 2, 28, 23))]
-    for i, rows in enumerate([first, second]):
-        _deliver(spark, spark.createDataFrame(rows, schema), f"{scratch}/landing", i)
-    got = stream_listings.stream_daily_listing_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    args = (spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    # First run sees one delivery; the restart picks up the second from the checkpoint.
+    _deliver(spark, spark.createDataFrame(first, schema), f"{scratch}/landing", 0)
+    stream_listings.stream_daily_listing_counts(*args)
+    _deliver(spark, spark.createDataFrame(second, schema), f"{scratch}/landing", 1)
+    got = stream_listings.stream_daily_listing_counts(*args)
     assert sorted((r["day"].isoformat(), r["n_rows"]) for r in got.collect()) == [("2025-01-29", 1), ("2025-02-28", 2)]
+    assert stream_listings.finalized_days(spark, f"{scratch}/out").count() == 0
+
+    # A later delivery moves the watermark past both days: they are final and keep their counts.
+    _deliver(spark, spark.createDataFrame([line(6, 3, d(2025, 4, 16), d(2025, 4, 15, 8))], schema), f"{scratch}/landing", 2)
+    got = stream_listings.stream_daily_listing_counts(*args)
+    assert sorted((r["day"].isoformat(), r["n_rows"]) for r in got.collect()) == [
+        ("2025-01-29", 1), ("2025-02-28", 2), ("2025-04-15", 1)
+    ]
+    final = sorted(r["day"].isoformat() for r in stream_listings.finalized_days(spark, f"{scratch}/out").collect())
+    assert final == ["2025-01-29", "2025-02-28"]
 
 
 def test_latest_rates_ignore_late_older_snapshots(spark, scratch):
