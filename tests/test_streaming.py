@@ -112,3 +112,36 @@ def test_latest_rates_ignore_late_older_snapshots(spark, scratch):
     assert rates == {"EUR": (0.9, 2023), "USD": (1.0, 2023), "CHF": (0.8, 2023)}
     quarantined = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert sorted(r["reason"] for r in quarantined) == ["http_status", "not_success"]
+
+
+def test_streamed_features_survive_restart_and_equal_batch_scoring(spark, odd, scratch):
+    from featurekiln.plans.categories import default_cutoff
+    from featurekiln.plans.features import fit_or_load_models, score_new_batches
+    from featurekiln.sources import resources
+    from featurekiln.streaming.features import stream_listing_features
+
+    listings = read_table(spark, odd, "listings")
+    fetches = read_table(spark, odd, "rate_fetches")
+    lines = read_table(spark, odd, "resource_lines")
+    cutoff = default_cutoff(listings)
+    later = listings.filter(F.col("received_at") >= F.lit(cutoff))
+    models = fit_or_load_models(
+        spark,
+        listings.filter(F.col("received_at") < F.lit(cutoff)).dropDuplicates(),
+        f"{scratch}/models",
+        resources.load_vocabulary(lines),
+        resources.load_sparse_attributes(lines),
+    )
+    _, order = _batches(spark, odd)
+    order = [b for b in order if later.filter(F.col("batch_id") == b).limit(1).count()]
+    args = (spark, f"{scratch}/landing", fetches, models, f"{scratch}/out", f"{scratch}/ckpt")
+    _deliver(spark, later.filter(F.col("batch_id") == order[0]), f"{scratch}/landing", 0)
+    stream_listing_features(*args)
+    for i, b in enumerate(order[1:], start=1):
+        _deliver(spark, later.filter(F.col("batch_id") == b), f"{scratch}/landing", i)
+    streamed = stream_listing_features(*args)
+
+    batch = score_new_batches(spark, listings, fetches, lines, cutoff, f"{scratch}/batches", f"{scratch}/models")
+    cols = [c for c in batch.columns if c != "id"]
+    assert normalized(streamed.select(*cols).collect()) == normalized(batch.select(*cols).collect())
+    assert streamed.select("id").distinct().count() == streamed.count()
