@@ -51,7 +51,7 @@ def test_shape_and_gap_free(spark, tiny, first_run):
 
 
 def test_models_saved_and_reused_on_rerun(spark, tiny, first_run):
-    root, reference = first_run
+    root, expected = first_run
     models = f"{root}/models"
     saved = sorted(os.listdir(models))
     assert "category_ranks" in saved and "sparse_components" in saved and "list_loadings" in saved
@@ -60,11 +60,11 @@ def test_models_saved_and_reused_on_rerun(spark, tiny, first_run):
     listings, fetches, lines = _inputs(spark, tiny)
     again = run_feature_job(spark, listings, fetches, lines, f"{root}/out", models)
     assert os.path.getmtime(f"{models}/category_ranks") == stamp
-    assert _values(again) == reference
+    assert _values(again) == expected
 
 
 def test_rerun_after_interrupted_attempt(spark, tiny, first_run, tmp_path):
-    _, reference = first_run
+    _, expected = first_run
     listings, fetches, lines = _inputs(spark, tiny)
     models, output = str(tmp_path / "models"), str(tmp_path / "out")
     # An attempt that saved one model and left part of an output behind.
@@ -74,7 +74,7 @@ def test_rerun_after_interrupted_attempt(spark, tiny, first_run, tmp_path):
     listings.limit(7).write.parquet(output)
     os.makedirs(os.path.join(output, "_temporary", "0"))
     out = run_feature_job(spark, listings, fetches, lines, output, models)
-    assert _values(out) == reference
+    assert _values(out) == expected
 
 
 def test_saved_model_with_other_parameters_is_refused(spark, tiny, tmp_path):
