@@ -152,6 +152,9 @@ def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[s
     spark.checkpoint.dir), so each pass runs once and a lost executor
     restarts from them.  Matrices are indexed by item (see ``ListSpec.items``).
     """
+    from featurekiln.sources.tables import work_root
+
+    work_root(df.sparkSession)
     parts = [df.select(F.lit(k).alias("k"), F.col(spec.column).alias("text")) for k, spec in enumerate(specs)]
     union = parts[0]
     for p in parts[1:]:

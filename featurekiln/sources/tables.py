@@ -17,11 +17,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Intermediate tables, fitted models and stream checkpoints live here so
-    that every executor, and a restarted job, can see them.
+    that every executor, and a restarted job, can see them.  The same folder
+    backs ``DataFrame.checkpoint``: when the setting was given after the
+    session started, the context is pointed at it here.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
@@ -58,6 +63,7 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     Beyond the bound the join stays a shuffle join, where adaptive execution
     splits skewed keys.
     """
+    work_root(df.sparkSession)
     small = df.checkpoint(eager=True)
     return F.broadcast(small) if small.count() <= max_rows else small
 
