@@ -67,11 +67,11 @@ def test_rerun_after_interrupted_attempt(spark, tiny, first_run, tmp_path):
     _, expected = first_run
     listings, fetches, lines = _inputs(spark, tiny)
     models, output = str(tmp_path / "models"), str(tmp_path / "out")
-    # An attempt that saved one model and left part of an output behind.
+    # An attempt that saved one model and left other rows and a temporary folder in the output.
     from featurekiln.plans.categories import fitted_levels
 
     fitted_levels(spark, listings.dropDuplicates(), f"{models}/category_ranks")
-    listings.limit(7).write.parquet(output)
+    listings.write.parquet(output)
     os.makedirs(os.path.join(output, "_temporary", "0"))
     out = run_feature_job(spark, listings, fetches, lines, output, models)
     assert _values(out) == expected
