@@ -208,3 +208,5 @@ SELECT l.batch_id, m.labelled, count(*) AS n_rows,
 FROM listings l LEFT JOIN m USING (batch_id)
 GROUP BY l.batch_id, m.labelled
 """
+
+HELD_BACK_BATCHES_SQL = "SELECT * FROM (" + BATCH_MANIFEST_CHECK_SQL + ") WHERE status <> 'ok'"

@@ -127,3 +127,17 @@ def test_listing_prices_slice_matches_full_job(spark, tiny, first_run):
     slice_ = features.listing_prices_usd(spark, tiny)
     full = out.select("listing_key", "provided_total_price", "id_ISO_3166_1", "list_security")
     assert normalized(slice_.collect()) == normalized(full.collect())
+
+
+def test_unlabelled_input_has_no_response_column(spark, tiny, tmp_path):
+    listings, fetches, lines = _inputs(spark, tiny)
+    out = run_feature_job(spark, listings.drop("response_value"), fetches, lines, str(tmp_path / "out"), str(tmp_path / "models"))
+    assert tuple(out.columns) == tuple(c for c in FEATURE_COLUMNS if c != "response")
+    assert out.count() == listings.drop("response_value").dropDuplicates().count()
+
+
+def test_missing_required_column_stops_the_job(spark, tiny, tmp_path):
+    listings, fetches, lines = _inputs(spark, tiny)
+    with pytest.raises(ValueError):
+        run_feature_job(spark, listings.drop("list_views"), fetches, lines, str(tmp_path / "out"), str(tmp_path / "models"))
+    assert not os.path.exists(tmp_path / "out")

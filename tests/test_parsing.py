@@ -90,3 +90,17 @@ def test_parsing_same_with_ansi_off(spark):
         assert _one(spark, "[a,2]", parse_code_list("s")) == [None, 2]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_jobs_give_the_same_rows_with_ansi_off(spark, odd):
+    from featurekiln.plans import cleaning, lists, money
+    from tests.compare import normalized
+
+    jobs = [money.amount_casts, cleaning.typed_null_fill, lists.code_list_parse, lists.code_list_quality]
+    on = [normalized(job(spark, odd).collect()) for job in jobs]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = [normalized(job(spark, odd).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert on == off
