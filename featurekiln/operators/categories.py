@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 # Above this many labels per column the rank table is joined without broadcasting.
 BROADCAST_MAX_LABELS = 200_000
+# Up to this many labels in all, ranks are numbered in one window per column;
+# beyond it they are numbered across range partitions.
+SINGLE_TASK_MAX_LABELS = 1_000_000
 
 
 def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -22,23 +25,20 @@ def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
 
     All columns are counted in one aggregate over exploded ``(column, label)``
     pairs; map-side partial aggregation keeps a dominant label from
-    overloading one task.  Each column's NULL row carries the NULL count and
-    the label count; ranking runs on the small label table.
+    overloading one task.  The label table is checkpointed, so the pass over
+    the rows runs once, then ranked (see ``_ranked``).  Each column's NULL
+    row carries the NULL count and the label count.
     """
     pairs = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label")) for c in columns])
         ).alias("p")
     ).select("p.*")
-    counts = pairs.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n_rows"))
-    per_column = Window.partitionBy("column_name")
-    ranked = counts.withColumn(
-        "index",
-        F.when(
-            F.col("label").isNotNull(),
-            F.row_number().over(per_column.orderBy(F.col("label").isNull(), F.desc("n_rows"), F.asc("label"))) - 1,
-        ).otherwise(F.count("label").over(per_column)).cast("double"),
-    )
+    from featurekiln.sources.tables import work_root
+
+    work_root(df.sparkSession)
+    counts = pairs.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n_rows")).checkpoint(eager=True)
+    ranked = _ranked(counts)
     # Columns without any NULL still get their NULL row (count 0); an empty input gets one per column.
     spark = df.sparkSession
     zero = spark.createDataFrame([(c, None, 0, None) for c in columns], "column_name string, label string, n_rows bigint, index double")
@@ -50,6 +50,51 @@ def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.select("column_name", "label", F.col("n_rows").cast("bigint"), "index").unionByName(filled)
 
 
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Label counts with their 0-based rank as ``index``; NULL rows carry the column's label count.
+
+    Up to ``SINGLE_TASK_MAX_LABELS`` labels are numbered in one window per
+    column; a larger table is numbered across range partitions.
+    """
+    labelled = counts.filter(F.col("label").isNotNull())
+    nulls = counts.filter(F.col("label").isNull())
+    n_labels = labelled.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("index"))
+    null_rows = nulls.join(n_labels, "column_name", "left").select(
+        "column_name", "label", "n_rows", F.coalesce(F.col("index"), F.lit(0.0)).alias("index")
+    )
+    small = labelled.limit(SINGLE_TASK_MAX_LABELS + 1).count() <= SINGLE_TASK_MAX_LABELS
+    ranks = _rank_in_one_window(labelled) if small else _rank_across_partitions(labelled)
+    return ranks.select("column_name", "label", "n_rows", "index").unionByName(null_rows)
+
+
+def _rank_in_one_window(labelled: DataFrame) -> DataFrame:
+    order = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("label"))
+    return labelled.withColumn("index", (F.row_number().over(order) - 1).cast("double"))
+
+
+def _rank_across_partitions(labelled: DataFrame) -> DataFrame:
+    """Ranks numbered without gathering a column's labels into one task.
+
+    The labels are range-partitioned in rank order and checkpointed; each
+    partition numbers its own labels per column, and the number of labels
+    of the same column in earlier partitions (a table of partitions x
+    columns) is added as an offset.
+    """
+    spark = labelled.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    placed = (
+        labelled.repartitionByRange(parts, "column_name", F.desc("n_rows"), F.asc("label"))
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy("part", "column_name").orderBy(F.desc("n_rows"), F.asc("label"))
+    sizes = placed.groupBy("part", "column_name").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0))).select("part", "column_name", "offset")
+    numbered = placed.withColumn("local", F.row_number().over(local) - 1).join(F.broadcast(offsets), ["part", "column_name"])
+    return numbered.withColumn("index", (F.col("offset") + F.col("local")).cast("double")).drop("part", "local", "offset")
+
+
 def label_counts(levels: DataFrame) -> dict[str, int]:
     """Number of labels per column of a fitted rank table (its NULL rows carry it)."""
     rows = levels.filter(F.col("label").isNull()).select("column_name", "index").collect()

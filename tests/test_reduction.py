@@ -134,3 +134,14 @@ def test_distributed_and_driver_cooccurrence_agree(spark, odd, monkeypatch):
     assert n1 == n2 == df.count()
     for name in driver:
         assert np.array_equal(driver[name], distributed[name])
+
+
+def test_category_ranks_numbered_across_partitions_match_one_window(spark, odd, monkeypatch):
+    from featurekiln.operators import categories
+
+    df = read_table(spark, odd, "listings")
+    columns = ["id_ISO_3166_1", "mandate_origin", "floor_text"]
+    one = sorted(map(tuple, categories.fit_levels(df, columns).collect()), key=repr)
+    monkeypatch.setattr(categories, "SINGLE_TASK_MAX_LABELS", 0)
+    spread = sorted(map(tuple, categories.fit_levels(df, columns).collect()), key=repr)
+    assert one == spread
