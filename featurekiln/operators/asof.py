@@ -37,13 +37,13 @@ def as_of_latest(
 
     last_in_bucket = ev.groupBy(*keys, "__b").agg(F.max_by(payload, "__ts").alias("__last"))
     probe_buckets = pr.select(*keys, "__b").distinct().withColumn("__last", F.lit(None).cast(last_in_bucket.schema["__last"].dataType))
-    buckets = last_in_bucket.unionByName(probe_buckets)
+    # One row per (key, bucket), so the opening value comes from strictly earlier buckets only.
+    buckets = last_in_bucket.unionByName(probe_buckets).groupBy(*keys, "__b").agg(F.max("__last").alias("__last"))
     earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     opening = (
         buckets.withColumn("__open", F.last("__last", ignorenulls=True).over(earlier))
-        .groupBy(*keys, "__b")
-        .agg(F.max("__open").alias("__open"))
         .filter(F.col("__open").isNotNull())
+        .select(*keys, "__b", "__open")
     )
 
     kinds = [
