@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from featurekiln.operators.asof import as_of_latest
 
 
@@ -19,9 +21,6 @@ def _brute(events, probes):
     return out
 
 
-import pytest
-
-
 @pytest.mark.parametrize("seed", [7, 11, 23, 42])
 def test_as_of_matches_brute_force(spark, seed):
     rng = random.Random(seed)
