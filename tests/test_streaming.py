@@ -145,3 +145,27 @@ def test_streamed_features_survive_restart_and_equal_batch_scoring(spark, odd, s
     cols = [c for c in batch.columns if c != "id"]
     assert normalized(streamed.select(*cols).collect()) == normalized(batch.select(*cols).collect())
     assert streamed.select("id").distinct().count() == streamed.count()
+
+
+def test_daily_counts_follow_the_watermark_rule_on_real_deliveries(spark, odd, scratch):
+    df, order = _batches(spark, odd)
+    for i, b in enumerate(order):
+        _deliver(spark, df.filter(F.col("batch_id") == b), f"{scratch}/landing", i)
+    got = stream_listings.stream_daily_listing_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+
+    rows = df.select("batch_id", "updated_at").collect()
+    by_batch = {b: [r["updated_at"] for r in rows if r["batch_id"] == b] for b in order}
+    counts: dict[str, int] = {}
+    seen = None
+    for b in order:
+        watermark = None if seen is None else seen - dt.timedelta(days=30)
+        for t in by_batch[b]:
+            if t is None:
+                continue
+            day_end = dt.datetime.combine(t.date() + dt.timedelta(days=1), dt.time())
+            if watermark is None or day_end > watermark:
+                counts[t.date().isoformat()] = counts.get(t.date().isoformat(), 0) + 1
+        newest = max((t for t in by_batch[b] if t is not None), default=None)
+        if newest is not None and (seen is None or newest > seen):
+            seen = newest
+    assert sorted((r["day"].isoformat(), r["n_rows"]) for r in got.collect()) == sorted(counts.items())
