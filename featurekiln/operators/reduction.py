@@ -4,10 +4,11 @@ Code lists: each list is a 0/1 vector (multi-hot) and is reduced to its
 score on the first principal component.  The covariance of 0/1 vectors only
 needs co-occurrence counts ``G[i][j]`` (rows holding both codes i and j) and
 the row count N: ``cov = (G - g g^T / N) / (N - 1)`` with ``g = diag(G)``.
-The counts are exact integers, summed by one Spark aggregate over the
-exploded codes of every list column at once, each code carrying its row's
-vector in fixed-size chunks.  No pair of codes is ever materialised as a
-row, and map-side partial aggregation absorbs frequent codes.
+The counts are exact integers.  They are built in two passes: a grouped
+count of the raw list texts over the rows (string hashing only, with
+map-side partial aggregation absorbing frequent texts), then, over the
+distinct texts, one parse per text and a merge into distinct code sets,
+whose counts are spread over ``G`` (see ``list_cooccurrence``).
 
 Sparse attributes: a handful of numeric columns, NULL filled with -1,
 reduced to k components.  The centred cross products are plain SQL sums
@@ -16,7 +17,7 @@ when values are large.
 
 In both cases only the small ``n x n`` matrix reaches the driver, where
 NumPy's symmetric eigensolver gives the loadings.  Scores are not centred
-(``x . w``), matching the original encoder, and every eigenvector is signed
+(``x . w``), so an empty list scores 0, and every eigenvector is signed
 so that its first element within 1e-9 of the largest magnitude is
 positive, which makes the encoding reproducible.
 """
