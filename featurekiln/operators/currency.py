@@ -3,7 +3,7 @@
 An amount is its text parsed as a decimal number divided by the rate of its
 own currency-code column.  Codes match rate currencies exactly: ``eur`` or
 ``EUR `` have no rate.  A code without a rate (unknown, empty or NULL)
-converts to 0.0, as the original job did; a NULL amount stays NULL.
+converts to 0.0, so every row keeps a number; a NULL amount stays NULL.
 
 Two ways to pick the rate:
 

@@ -70,5 +70,9 @@ def read_listing_csv(
 
 
 def read_listing_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered CSV files with types inferred from the data, as the original job did."""
+    """Read delivered CSV files with types inferred from the data.
+
+    Types may then differ between deliveries (an all-empty column infers as
+    text); ``read_listing_csv`` with the declared schema avoids that.
+    """
     return spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).option("inferSchema", "true").csv(path)
