@@ -267,7 +267,7 @@ MULTI_HOT_RANGE_SQL = (
     "SELECT listing_key, batch_id, "
     + ", ".join(
         f"list_transform(range(0, {w}), lambda i: CASE WHEN coalesce(list_contains({parsed_list_sql(c)}, CAST(i AS INTEGER)), false) "
-        f"THEN 1.0 ELSE 0.0 END) AS {c}"
+        f"THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS {c}"
         for c, w in RANGE_LISTS.items()
     )
     + " FROM listings"
@@ -279,7 +279,7 @@ slots AS (SELECT list(CASE WHEN is_first THEN code END ORDER BY position) AS cod
 SELECT l.listing_key, l.batch_id,
        list_transform(slots.codes, lambda v: CASE WHEN v IS NOT NULL
                                              AND coalesce(list_contains({parsed_list_sql('l.list_equipment')}, v), false)
-                                        THEN 1.0 ELSE 0.0 END) AS list_equipment
+                                        THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS list_equipment
 FROM listings l, slots
 """
 
