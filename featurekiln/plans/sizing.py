@@ -20,17 +20,24 @@ RSD = 0.01
 
 
 def approx_category_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per category and list column: exact and estimated number of distinct labels or codes."""
-    df = read_table(spark, tables_dir, "listings")
-    pair = "array<struct<column_name:string,value:string>>"
-    cats = [F.array(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c in CATEGORY_COLUMNS]
+    """Per category and list column: exact and estimated number of distinct labels or codes.
 
-    def tagged(c):
-        return lambda x: F.struct(F.lit(c).alias("column_name"), x.cast("string").alias("value"))
+    Category values are taken from every row; list codes from the distinct
+    list texts, each parsed once (a text's codes are the same on every row
+    that carries it).
+    """
+    from featurekiln.plans.lists import list_text_counts
 
-    lists = [F.coalesce(F.transform(parse_code_list(c), tagged(c)), F.array().cast(pair)) for c in LIST_COLUMNS]
-    values = df.select(F.explode(F.concat(*cats, *lists)).alias("p")).select("p.*").filter(F.col("value").isNotNull())
-    return values.groupBy("column_name").agg(
+    df = read_table(spark, tables_dir, "listings")
+    pairs = [df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in CATEGORY_COLUMNS]
+    texts = list_text_counts(df, LIST_COLUMNS)
+    codes = texts.select("column_name", F.explode(parse_code_list("text")).alias("code")).select(
+        "column_name", F.col("code").cast("string").alias("value")
+    )
+    values = pairs[0]
+    for p in pairs[1:] + [codes]:
+        values = values.unionByName(p)
+    return values.filter(F.col("value").isNotNull()).groupBy("column_name").agg(
         F.countDistinct("value").alias("true_distinct"),
         F.approx_count_distinct("value", RSD).alias("approx_distinct"),
     )
