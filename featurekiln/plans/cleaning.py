@@ -75,8 +75,15 @@ def typed_null_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``response`` 1/0 from the exact label text, NULL otherwise; unlabelled input is returned as is."""
+    """``response`` 1/0 from the exact label text, NULL otherwise; unlabelled input is returned as is.
+
+    The number of labels that are neither accepted value is logged.
+    """
+    import logging
+
     df = listings(spark, tables_dir)
+    n = invalid_label_count(df)
+    logging.getLogger(__name__).log(logging.WARNING if n else logging.INFO, "%d labels are neither accepted value", n)
     return encode_response(df)
 
 

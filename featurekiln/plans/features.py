@@ -18,6 +18,7 @@ Only model-sized values (labels, loadings, caps, rates) reach the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ from featurekiln.sources import rates as rate_source
 from featurekiln.sources import resources
 from featurekiln.sources.tables import materialize, new_run_dir, read_table, remove_own_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class FeatureModels:
@@ -137,6 +140,16 @@ def encode(
     )
 
 
+def report_invalid_labels(rows: DataFrame, roles: ListingRoles = DEFAULT_ROLES) -> int:
+    """Log how many labels are neither accepted value (they encode as -1); return the count."""
+    if roles.label not in rows.columns:
+        return 0
+    label = F.col(roles.label)
+    n = rows.filter(label.isNotNull() & ~label.isin(*ACCEPTED_LABELS)).count()
+    (log.warning if n else log.info)("%d labels are neither %s", n, " nor ".join(ACCEPTED_LABELS))
+    return n
+
+
 def _inputs(spark: SparkSession, tables_dir: str):
     listings = read_table(spark, tables_dir, "listings")
     fetches = read_table(spark, tables_dir, "rate_fetches")
@@ -168,6 +181,7 @@ def run_feature_job(
     staging = new_run_dir(spark, "feature_job_staging")
     try:
         distinct = materialize(drop_repeats(listings), f"{staging}/distinct_rows")
+        report_invalid_labels(distinct, roles)
         models = fit_or_load_models(spark, distinct, model_dir, vocab, sparse, roles)
         features = encode(distinct, models, "as_of", fetches, as_of=as_of, caps="global", roles=roles)
         features.write.mode("overwrite").parquet(output_path)

@@ -58,3 +58,18 @@ def test_unlabelled_input_passes_unchanged(spark, tiny):
     df = read_table(spark, tiny, "listings").drop("response_value")
     assert cleaning.encode_response(df).columns == df.columns
     assert cleaning.invalid_label_count(df) == 0
+
+
+def test_invalid_labels_are_counted(spark, odd, caplog):
+    import logging
+
+    from featurekiln.plans.features import report_invalid_labels
+
+    rows = read_table(spark, odd, "listings")
+    label = F.col("response_value")
+    want = rows.filter(label.isNotNull() & ~label.isin("interested", "not_interested")).count()
+    assert want > 0
+    with caplog.at_level(logging.INFO):
+        assert report_invalid_labels(rows) == want
+    assert any(str(want) in r.getMessage() for r in caplog.records)
+    assert cleaning.invalid_label_count(rows) == want
