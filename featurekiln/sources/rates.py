@@ -53,6 +53,12 @@ def quarantined_replies(fetches: DataFrame) -> DataFrame:
     )
 
 
+def store_quarantined_replies(fetches: DataFrame, path: str) -> DataFrame:
+    """Write the unusable replies as a Parquet table at ``path`` (replacing it) and return the stored table."""
+    quarantined_replies(fetches).write.mode("overwrite").parquet(path)
+    return fetches.sparkSession.read.parquet(path)
+
+
 def valid_replies(fetches: DataFrame) -> DataFrame:
     """Usable replies, one per distinct fetch, with their parsed fields."""
     return (

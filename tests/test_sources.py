@@ -106,3 +106,12 @@ def test_vocabulary_line_written_without_line_break(spark, scratch):
         assert fh.read() == "10,20,20"
     catalogs.write_vocabulary_line(catalogs.build_vocabulary(docs, "equipment_type"), path)
     assert read_small_text(spark, path) == "10,20,20"
+
+
+def test_quarantine_is_stored_as_a_table(spark, odd, scratch):
+    from featurekiln.sources import rates
+
+    fetches = read_table(spark, odd, "rate_fetches")
+    stored = rates.store_quarantined_replies(fetches, f"{scratch}/quarantine")
+    assert stored.count() == rates.quarantined_replies(fetches).count() > 0
+    assert set(r["reason"] for r in stored.collect()) <= {"http_status", "no_payload", "bad_json", "not_success", "no_quotes"}
