@@ -119,6 +119,11 @@ def multi_hot_range(codes: Column, width: int) -> Column:
     return multi_hot(valid_range_codes(codes, width), width)
 
 
+def multi_hot_range_text(text: Column | str, width: int) -> Column:
+    """``multi_hot_range`` straight from list text, via the well-formed codes (same result, no per-token parse)."""
+    return multi_hot(range_slots(text, width), width)
+
+
 def multi_hot_vocabulary(codes: Column, vocabulary: list[int]) -> Column:
     """Slot j is 1.0 when the code at vocabulary position j occurs (first position only)."""
     return multi_hot(vocabulary_slots(codes, vocabulary), len(vocabulary))

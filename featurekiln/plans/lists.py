@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.functions.parsing import multi_hot_range as range_vector
+from featurekiln.functions.parsing import multi_hot_range_text as range_vector
 from featurekiln.functions.parsing import multi_hot_vocabulary as vocabulary_vector
 from featurekiln.functions.parsing import parse_code_list
 from featurekiln.operators.cleaning import drop_repeats
@@ -65,7 +65,7 @@ def code_list_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_hot_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each range-coded list as a fixed-width 0/1 vector."""
     df = _listings(spark, tables_dir)
-    return df.select("listing_key", "batch_id", *[range_vector(parse_code_list(c), w).alias(c) for c, w in RANGE_LISTS.items()])
+    return df.select("listing_key", "batch_id", *[range_vector(c, w).alias(c) for c, w in RANGE_LISTS.items()])
 
 
 def multi_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,3 +104,15 @@ def test_jobs_give_the_same_rows_with_ansi_off(spark, odd):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert on == off
+
+
+def test_range_vector_from_text_equals_parsed_path(spark, odd):
+    from featurekiln.functions.parsing import multi_hot_range_text
+    from featurekiln.sources.tables import read_table
+
+    df = read_table(spark, odd, "listings").select("list_rooms", "list_security")
+    rows = df.select(
+        multi_hot_range(parse_code_list("list_rooms"), 80).alias("a"), multi_hot_range_text("list_rooms", 80).alias("b"),
+        multi_hot_range(parse_code_list("list_security"), 12).alias("c"), multi_hot_range_text("list_security", 12).alias("d"),
+    ).collect()
+    assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in rows)
