@@ -38,3 +38,18 @@ def replace_neg_infinity(c: Column | str, value: float = -1.0) -> Column:
 def is_finite(c: Column) -> Column:
     """True for a non-NULL value that is neither NaN nor an infinity."""
     return c.isNotNull() & ~F.isnan(c) & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf")))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_end(ts) -> Column:
+    """The instant the UTC day of ``ts`` ends (the next midnight, UTC)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros((F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)) + 1) * F.lit(MICROS_PER_DAY))

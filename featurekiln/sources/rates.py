@@ -143,7 +143,9 @@ def _whole_seconds_between(start: Column | str, end: Column) -> Column:
 
 def daily_rates(fetches: DataFrame) -> DataFrame:
     """Per UTC day and currency, the rate of the day's last usable snapshot; no gap filling."""
-    rates = usable_rates(fetches).withColumn("day", F.to_date("snapshot_ts"))
+    from featurekiln.functions.fill import utc_day
+
+    rates = usable_rates(fetches).withColumn("day", utc_day("snapshot_ts"))
     return rates.groupBy("day", "base", "currency").agg(
         F.max("snapshot_ts").alias("snapshot_ts"), F.max_by("rate", "snapshot_ts").alias("rate")
     ).select("day", "base", "currency", "snapshot_ts", "rate")

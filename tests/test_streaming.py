@@ -169,3 +169,18 @@ def test_daily_counts_follow_the_watermark_rule_on_real_deliveries(spark, odd, s
         if newest is not None and (seen is None or newest > seen):
             seen = newest
     assert sorted((r["day"].isoformat(), r["n_rows"]) for r in got.collect()) == sorted(counts.items())
+
+
+def test_daily_counts_do_not_depend_on_the_session_time_zone(spark, tiny, scratch):
+    df, order = _batches(spark, tiny)
+    for i, b in enumerate(order):
+        _deliver(spark, df.filter(F.col("batch_id") == b), f"{scratch}/landing", i)
+    utc = stream_listings.stream_daily_listing_counts(spark, f"{scratch}/landing", f"{scratch}/a", f"{scratch}/ca")
+    want = sorted(map(tuple, utc.collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        other = stream_listings.stream_daily_listing_counts(spark, f"{scratch}/landing", f"{scratch}/b", f"{scratch}/cb")
+        got = sorted(map(tuple, other.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
