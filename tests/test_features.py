@@ -141,3 +141,13 @@ def test_missing_required_column_stops_the_job(spark, tiny, tmp_path):
     with pytest.raises(ValueError):
         run_feature_job(spark, listings.drop("list_views"), fetches, lines, str(tmp_path / "out"), str(tmp_path / "models"))
     assert not os.path.exists(tmp_path / "out")
+
+
+def test_odd_rows_give_a_gap_free_table(spark, odd, tmp_path):
+    listings, fetches, lines = _inputs(spark, odd)
+    out = run_feature_job(spark, listings, fetches, lines, str(tmp_path / "out"), str(tmp_path / "models"))
+    check = feature_check(out).collect()
+    assert all(r["null_count"] == 0 for r in check if r["is_numeric"])
+    assert out.count() == listings.dropDuplicates().count()
+    assert out.filter(F.col("total_price_min") == float("-inf")).count() == 0
+    assert out.filter(F.col("surf_max") == float("inf")).count() == 0
