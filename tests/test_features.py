@@ -151,3 +151,18 @@ def test_odd_rows_give_a_gap_free_table(spark, odd, tmp_path):
     assert out.count() == listings.dropDuplicates().count()
     assert out.filter(F.col("total_price_min") == float("-inf")).count() == 0
     assert out.filter(F.col("surf_max") == float("inf")).count() == 0
+
+
+def test_saved_models_with_other_vocabulary_or_k_are_refused(spark, tiny, tmp_path):
+    from featurekiln.plans.lists import fitted_attribute_components, fitted_list_loadings
+
+    df = read_table(spark, tiny, "listings")
+    fitted_list_loadings(spark, df, [ListSpec("list_equipment", "list_equipment", vocabulary=(10, 20, 30))], str(tmp_path))
+    with pytest.raises(ValueError):
+        fitted_list_loadings(spark, df, [ListSpec("list_equipment", "list_equipment", vocabulary=(10, 20, 40))], str(tmp_path))
+    names = ["nb_parking", "nb_cellars", "garden_m2", "terrace_m2", "pool_m2", "balcony_m2"]
+    fitted_attribute_components(spark, df, names, 5, str(tmp_path / "sparse"))
+    with pytest.raises(ValueError):
+        fitted_attribute_components(spark, df, names, 4, str(tmp_path / "sparse"))
+    with pytest.raises(ValueError):
+        fitted_attribute_components(spark, df, names[:-1] + ["sea_distance_m"], 5, str(tmp_path / "sparse"))
