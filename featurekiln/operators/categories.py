@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 # Above this many labels per column the rank table is joined without broadcasting.
 BROADCAST_MAX_LABELS = 200_000
-# Up to this many labels in all, ranks are numbered in one window per column;
-# beyond it they are numbered across range partitions.
-SINGLE_TASK_MAX_LABELS = 1_000_000
 
 
 def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -51,25 +48,14 @@ def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
-    """Label counts with their 0-based rank as ``index``; NULL rows carry the column's label count.
-
-    Up to ``SINGLE_TASK_MAX_LABELS`` labels are numbered in one window per
-    column; a larger table is numbered across range partitions.
-    """
+    """Label counts with their 0-based rank as ``index``; NULL rows carry the column's label count."""
     labelled = counts.filter(F.col("label").isNotNull())
     nulls = counts.filter(F.col("label").isNull())
     n_labels = labelled.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("index"))
     null_rows = nulls.join(n_labels, "column_name", "left").select(
         "column_name", "label", "n_rows", F.coalesce(F.col("index"), F.lit(0.0)).alias("index")
     )
-    small = labelled.limit(SINGLE_TASK_MAX_LABELS + 1).count() <= SINGLE_TASK_MAX_LABELS
-    ranks = _rank_in_one_window(labelled) if small else _rank_across_partitions(labelled)
-    return ranks.select("column_name", "label", "n_rows", "index").unionByName(null_rows)
-
-
-def _rank_in_one_window(labelled: DataFrame) -> DataFrame:
-    order = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("label"))
-    return labelled.withColumn("index", (F.row_number().over(order) - 1).cast("double"))
+    return _rank_across_partitions(labelled).select("column_name", "label", "n_rows", "index").unionByName(null_rows)
 
 
 def _rank_across_partitions(labelled: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,6 @@ from pyspark.sql import functions as F
 from featurekiln.functions.fill import fill_by_type
 from featurekiln.functions.parsing import range_slots, vocabulary_codes
 
-# Vector elements summed per aggregate row; wide lists are split into chunks of this size.
-CHUNK = 64
 # The driver holds width^2 covariance values per list.
 MAX_LIST_WIDTH = 8_192
 SIGN_TOLERANCE = 1e-9
@@ -107,36 +106,6 @@ def top_components(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, flo
     return comps, values[order], float(np.trace(cov))
 
 
-def _chunk_of(items: list[int]):
-    values = F.array(*[F.lit(v) for v in items])
-    return F.transform(values, lambda v: F.when(F.array_contains(F.col("codes"), v), F.col("n")).otherwise(F.lit(0).cast("bigint")))
-
-
-# Distinct code sets accumulated on the driver; beyond this the sums stay distributed.
-MAX_DRIVER_SETS = 200_000
-_BLOCK = 50_000
-
-
-def _accumulate(mats: dict[str, np.ndarray], specs: list[ListSpec], rows) -> int:
-    """Add ``n x outer(set)`` of every (list, code set, n) row to the item matrices; return the row count."""
-    n_rows = 0
-    for k, spec in enumerate(specs):
-        index = {v: i for i, v in enumerate(spec.items())}
-        mine = [(r["codes"], r["n"]) for r in rows if r["k"] == k]
-        if k == 0:
-            n_rows = int(sum(n for _, n in mine))
-        for lo in range(0, len(mine), _BLOCK):
-            block = mine[lo : lo + _BLOCK]
-            x = np.zeros((len(block), len(index)))
-            counts = np.array([float(n) for _, n in block])
-            rr = np.repeat(np.arange(len(block)), [len(c) for c, _ in block])
-            cc = np.array([index[v] for c, _ in block for v in c], dtype=int)
-            if len(cc):
-                x[rr, cc] = 1.0
-            mats[spec.output] += x.T @ (x * counts[:, None])
-    return n_rows
-
-
 def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[str, np.ndarray]]:
     """Row count and exact co-occurrence counts of every list's items.
 
@@ -146,65 +115,31 @@ def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[s
     bundle) inside each task, so a dominant text costs nothing extra.
     Pass 2 (over the distinct texts, a small table): each text is parsed
     once into its set of codes and texts with the same set are merged.
-    Each set then adds its count to ``G[i][j]`` for every pair of its codes:
-    with NumPy on the driver when the number of distinct sets is within a
-    checked bound, otherwise as distributed sums of ``CHUNK``-wide chunks per
-    (list, chunk, code).  Both intermediate tables are checkpointed (in
-    spark.checkpoint.dir), so each pass runs once and a lost executor
-    restarts from them.  Matrices are indexed by item (see ``ListSpec.items``).
+    Every set adds its count to each pair of its codes, and only the summed
+    pairs, at most width x width per list, reach the driver.  The text counts
+    are checkpointed (in spark.checkpoint.dir), so the rows are read once.
+    Matrices are indexed by item (see ``ListSpec.items``).
     """
     from featurekiln.sources.tables import work_root
 
     work_root(df.sparkSession)
-    parts = [df.select(F.lit(k).alias("k"), F.col(spec.column).alias("text")) for k, spec in enumerate(specs)]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    texts = union.groupBy("k", "text").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    lists = F.array(*(F.struct(F.lit(k).alias("k"), F.col(spec.column).alias("text")) for k, spec in enumerate(specs)))
+    texts = df.select(F.explode(lists).alias("l")).groupBy("l.k", "l.text").agg(F.count(F.lit(1)).alias("n"))
+    texts = texts.checkpoint(eager=True)
 
     per_list = [
         texts.filter(F.col("k") == k).select("k", F.array_sort(spec.present(F.col("text"))).alias("codes"), "n")
         for k, spec in enumerate(specs)
     ]
-    merged = per_list[0]
-    for p in per_list[1:]:
-        merged = merged.unionByName(p)
-    sets = merged.groupBy("k", "codes").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    sets = reduce(DataFrame.unionByName, per_list).groupBy("k", "codes").agg(F.sum("n").alias("n"))
+    pairs = sets.select("k", "n", "codes", F.explode("codes").alias("a")).select("k", "n", "a", F.explode("codes").alias("b"))
 
     mats = {spec.output: np.zeros((len(spec.items()), len(spec.items()))) for spec in specs}
-    if sets.count() <= MAX_DRIVER_SETS:
-        n_rows = _accumulate(mats, specs, sets.collect())
-        return n_rows, mats
-
-    empty = F.lit(None).cast("array<bigint>")
-    branches = [sets.filter(F.col("k") == 0).select(F.lit(-1).alias("k"), F.lit(-1).alias("chunk"), F.lit(-1).alias("code"), "n", empty.alias("x"))]
-    for k, spec in enumerate(specs):
-        items = spec.items()
-        mine = sets.filter(F.col("k") == k)
-        for c in range(0, (len(items) + CHUNK - 1) // CHUNK):
-            branches.append(
-                mine.select(
-                    F.lit(k).alias("k"), F.lit(c).alias("chunk"), F.explode("codes").alias("code"), "n",
-                    _chunk_of(items[c * CHUNK : (c + 1) * CHUNK]).alias("x"),
-                )
-            )
-    pairs = branches[0]
-    for b in branches[1:]:
-        pairs = pairs.unionByName(b)
-    sums = pairs.groupBy("k", "chunk", "code").agg(
-        F.sum("n").alias("n"), *[F.sum(F.get(F.col("x"), j)).alias(f"v{j}") for j in range(CHUNK)]
-    )
-    n_rows = 0
     index = [{v: i for i, v in enumerate(spec.items())} for spec in specs]
-    for r in sums.collect():
-        if r["k"] == -1:
-            n_rows = int(r["n"])
-            continue
-        spec = specs[r["k"]]
-        lo = r["chunk"] * CHUNK
-        width = min(CHUNK, len(spec.items()) - lo)
-        mats[spec.output][index[r["k"]][r["code"]], lo : lo + width] = [float(r[f"v{j}"] or 0) for j in range(width)]
-    return n_rows, mats
+    for r in pairs.groupBy("k", "a", "b").agg(F.sum("n").alias("n")).collect():
+        mats[specs[r["k"]].output][index[r["k"]][r["a"]], index[r["k"]][r["b"]]] = float(r["n"])
+    n_rows = texts.filter(F.col("k") == 0).agg(F.sum("n").alias("n")).collect()[0]["n"]
+    return int(n_rows or 0), mats
 
 
 def _expand_to_slots(item_counts: np.ndarray, spec: ListSpec) -> np.ndarray:

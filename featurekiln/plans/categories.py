@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.operators.categories import BROADCAST_MAX_LABELS, apply_levels, fit_levels
@@ -17,11 +17,10 @@ def default_cutoff(listings: DataFrame):
 
     The smallest batch arrival time at or below which at least half of the
     distinct arrival times lie; rows before it are the fitting history.
-    The window runs over distinct batch arrival times only.
     """
-    times = listings.select(F.col("received_at").alias("t")).distinct()
-    ranked = times.withColumn("cd", F.cume_dist().over(Window.orderBy("t")))
-    return ranked.filter(F.col("cd") >= 0.5).agg(F.min("t").alias("t")).collect()[0]["t"]
+    times = listings.select(F.unix_micros("received_at").alias("t")).distinct()
+    middle = F.expr("percentile_disc(0.5) within group (order by t)").cast("long")
+    return times.agg(F.timestamp_micros(middle).alias("t")).collect()[0]["t"]
 
 
 def fitted_levels(spark: SparkSession, rows: DataFrame, model_dir: str, columns=CATEGORY_COLUMNS) -> DataFrame:

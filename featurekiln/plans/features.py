@@ -36,6 +36,7 @@ from featurekiln.operators.cleaning import (
     with_row_id,
 )
 from featurekiln.operators.currency import money_to_usd, money_to_usd_at_arrival, rate_map_literal, rate_table_as_of
+from featurekiln.operators.models import save_model
 from featurekiln.operators.quality import assert_feature_table, assert_schema, feature_check
 from featurekiln.operators.reduction import ListSpec, apply_attribute_components, apply_list_loadings
 from featurekiln.plans.categories import default_cutoff, fitted_levels
@@ -92,15 +93,15 @@ def encode(
     money: str,
     fetches: DataFrame,
     as_of=None,
-    caps: str = "global",
+    caps: dict[str, float] | None = None,
     roles: ListingRoles = DEFAULT_ROLES,
     id_offset: int = 0,
 ) -> DataFrame:
     """Encode distinct listing rows into feature rows.
 
     ``money`` is ``"as_of"`` (one rate time for all rows) or ``"arrival"``
-    (rates valid at each row's ``received_at``).  ``caps`` is ``"global"``
-    (one cap per column over ``df``) or ``"per_batch"`` (per ``batch_id``).
+    (rates valid at each row's ``received_at``).  ``caps`` holds the cap
+    of each bound; without it, every ``batch_id`` gets caps of its own.
     """
     input_columns = df.columns
     codes = [c for _, c in roles.money_pairs]
@@ -115,9 +116,8 @@ def encode(
     out = apply_levels(out, models.levels, list(roles.categories))
     out = apply_list_loadings(out, models.list_specs, models.list_loadings)
     bounds = list(roles.capped_bounds)
-    if caps == "global":
-        fitted = fit_infinity_caps(df.select(*bounds), bounds, roles.cap_fallback).collect()
-        out = apply_infinity_caps(out, {r["column_name"]: float(r["cap"]) for r in fitted})
+    if caps is not None:
+        out = apply_infinity_caps(out, caps)
     else:
         out = apply_group_caps(out, caps_per_group(df.select("batch_id", *bounds), bounds, roles.cap_fallback, "batch_id"), bounds, "batch_id")
     out = apply_attribute_components(out, models.components)
@@ -183,7 +183,10 @@ def run_feature_job(
         distinct = materialize(drop_repeats(listings), f"{staging}/distinct_rows")
         report_invalid_labels(distinct, roles)
         models = fit_or_load_models(spark, distinct, model_dir, vocab, sparse, roles)
-        features = encode(distinct, models, "as_of", fetches, as_of=as_of, caps="global", roles=roles)
+        bounds = list(roles.capped_bounds)
+        caps = save_model(fit_infinity_caps(distinct.select(*bounds), bounds, roles.cap_fallback), f"{model_dir}/infinity_caps")
+        caps = {r["column_name"]: float(r["cap"]) for r in caps.collect()}
+        features = encode(distinct, models, "as_of", fetches, as_of=as_of, caps=caps, roles=roles)
         features.write.mode("overwrite").parquet(output_path)
     finally:
         remove_own_folder(spark, staging)
@@ -209,10 +212,13 @@ def listing_features_rerun(spark: SparkSession, tables_dir: str, output_path: st
 
 
 def feature_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per column of the feature table: numeric or not, NULL count and non-finite count."""
+    """Per column of the feature table: numeric or not, NULL count and non-finite count.
+
+    The job fails if a numeric column holds NULL.
+    """
     listings, fetches, lines = _inputs(spark, tables_dir)
     run = new_run_dir(spark, "feature_table_check")
-    features = run_feature_job(spark, listings, fetches, lines, f"{run}/features", f"{run}/models", verify=False)
+    features = run_feature_job(spark, listings, fetches, lines, f"{run}/features", f"{run}/models")
     return feature_check(features)
 
 
@@ -221,9 +227,10 @@ def listing_prices_usd(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     listings, fetches, _ = _inputs(spark, tables_dir)
     as_of = rate_source.latest_snapshot_time(fetches) if as_of is None else as_of
     run = new_run_dir(spark, "listing_prices_usd")
-    distinct = materialize(drop_repeats(listings), f"{run}/distinct_rows").select(
+    distinct = drop_repeats(listings).select(
         "listing_key", "provided_total_price", "id_ISO_4217_provided_total_price", "id_ISO_3166_1", "list_security"
     )
+    distinct = materialize(distinct, f"{run}/distinct_rows")
     levels = fitted_levels(spark, distinct, f"{run}/models/category_ranks", ("id_ISO_3166_1",))
     spec = ListSpec("list_security", "list_security", width=12)
     loadings = fitted_list_loadings(spark, distinct, [spec], f"{run}/models")
@@ -277,11 +284,11 @@ def score_new_batches(
             score = score.join(F.broadcast(done.select("batch_id").distinct()), "batch_id", "left_anti")
             prev = spark.read.parquet(output_root).agg(F.max("id").alias("m")).collect()[0]["m"]
             offset = 0 if prev is None else int(prev) + 1
-        features = encode(score, models, "arrival", fetches, caps="per_batch", roles=roles, id_offset=offset)
+        # Each batch folder gets few files, and a large batch is split over several tasks.
+        batches = score.select("batch_id").distinct()
+        features = encode(score.hint("rebalance", "batch_id"), models, "arrival", fetches, roles=roles, id_offset=offset)
         features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output_root)
-        written = spark.read.parquet(output_root).select("batch_id").distinct()
-        newly = written if done is None else written.join(done.select("batch_id"), "batch_id", "left_anti")
-        newly.withColumn("batch_id", F.col("batch_id").cast("bigint")).write.mode("append").parquet(f"{output_root}/_complete_batches")
+        batches.write.mode("append").parquet(f"{output_root}/_complete_batches")
     finally:
         remove_own_folder(spark, staging)
     return read_batch_features(spark, output_root)
@@ -298,8 +305,9 @@ FEATURE_COLUMNS = (
 
 
 def read_batch_features(spark: SparkSession, output_root: str) -> DataFrame:
-    """All batch folders as one table, columns in feature-table order."""
+    """All complete batch folders as one table, columns in feature-table order."""
     df = spark.read.parquet(output_root).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    df = df.join(completed_batches(spark, output_root).select("batch_id").distinct(), "batch_id", "left_semi")
     return df.select(*[c for c in FEATURE_COLUMNS if c in df.columns])
 
 

@@ -47,8 +47,10 @@ def vocabulary_spec(vocab: list[int]) -> ListSpec:
 
 
 def vocabulary_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The equipment vocabulary as ordered ``(position, code)`` slots."""
-    return resources.vocabulary_table(read_table(spark, tables_dir, "resource_lines"))
+    """The equipment vocabulary as ordered ``(position, code)`` slots; an empty vocabulary is an error."""
+    lines = read_table(spark, tables_dir, "resource_lines")
+    resources.load_vocabulary(lines)
+    return resources.vocabulary_table(lines)
 
 
 def sparse_attribute_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +158,8 @@ def fitted_list_loadings(spark: SparkSession, rows: DataFrame, specs: list[ListS
 
     All lists share one model table under ``<model_dir>/list_loadings``,
     one folder per list (``column_name=<list>``), so reuse is one read and
-    a fit is one write whatever the number of lists.
+    a fit is one write whatever the number of lists.  A list that a stopped
+    run saved in part is fitted again and replaced.
     """
     path = f"{model_dir}/list_loadings"
     saved = load_model(spark, path)
@@ -165,14 +168,15 @@ def fitted_list_loadings(spark: SparkSession, rows: DataFrame, specs: list[ListS
     for spec in specs:
         if saved is not None:
             mine = saved.filter(F.col("column_name") == spec.output)
-            if mine.limit(1).count():
-                check_params(mine, spec.params(), f"list {spec.output}")
+            check_params(mine, spec.params(), f"list {spec.output}")
+            if mine.select("slot").distinct().count() == spec.size:
                 out.update(loadings_by_column(mine))
                 continue
         missing.append(spec)
     if missing:
         fitted = fit_list_loadings(rows, missing)
-        fitted.write.mode("append").partitionBy("column_name").parquet(path)
+        replace = fitted.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replace.partitionBy("column_name").parquet(path)
         out.update(loadings_by_column(fitted))
     return out
 

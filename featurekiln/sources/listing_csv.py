@@ -56,6 +56,7 @@ def read_listing_csv(
     fields = [f.name for f in T.StructType.fromDDL(ddl).fields]
     raw = (
         spark.read.options(**CSV_OPTIONS)
+        .option("enforceSchema", "false")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)
         .csv(path)

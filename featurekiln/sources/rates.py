@@ -26,6 +26,7 @@ def _parsed(fetches: DataFrame) -> DataFrame:
         "payload",
         F.from_json("payload", "map<string,string>").alias("_object"),
         F.from_json("payload", REPLY_SCHEMA).alias("_reply"),
+        F.schema_of_variant(F.try_variant_get(F.try_parse_json("payload"), "$.source", "variant")).alias("_source_type"),
     )
 
 
@@ -37,7 +38,7 @@ def _reason() -> Column:
         .when(F.col("_object").isNull(), F.lit("bad_json"))
         .when(~F.coalesce(reply["success"], F.lit(False)), F.lit("not_success"))
         .when(
-            reply["timestamp"].isNull() | reply["source"].isNull() | reply["quotes"].isNull(),
+            reply["timestamp"].isNull() | reply["source"].isNull() | reply["quotes"].isNull() | (F.col("_source_type") != "STRING"),
             F.lit("no_quotes"),
         )
     )
@@ -142,10 +143,10 @@ def _whole_seconds_between(start: Column | str, end: Column) -> Column:
 
 
 def daily_rates(fetches: DataFrame) -> DataFrame:
-    """Per UTC day and currency, the rate of the day's last usable snapshot; no gap filling."""
+    """Per UTC day and quoted currency, the last rate of the day other than zero; no gap filling."""
     from featurekiln.functions.fill import utc_day
 
-    rates = usable_rates(fetches).withColumn("day", utc_day("snapshot_ts"))
+    rates = snapshot_rates(fetches).filter(F.col("rate") != 0.0).withColumn("day", utc_day("snapshot_ts"))
     return rates.groupBy("day", "base", "currency").agg(
         F.max("snapshot_ts").alias("snapshot_ts"), F.max_by("rate", "snapshot_ts").alias("rate")
     ).select("day", "base", "currency", "snapshot_ts", "rate")

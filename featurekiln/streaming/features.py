@@ -12,25 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekiln.operators.models import load_model
 from featurekiln.plans.features import FEATURE_COLUMNS, FeatureModels, encode
 from featurekiln.streaming.listings import drop_stream_repeats, listing_stream, run_until_done
 
-# Row ids are epoch << ID_EPOCH_SHIFT plus Spark's per-partition id, which stays
-# below 2^43 while a micro-batch has fewer than 1024 partitions.
-ID_EPOCH_SHIFT = 43
-MAX_PARTITIONS = 1024
-
 
 def stream_listing_features(
     spark: SparkSession, landing: str, fetches: DataFrame, models: FeatureModels, output: str, checkpoint: str
 ) -> DataFrame:
-    """Encode arriving listing files with ``models`` and append each line once to ``output``."""
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_PARTITIONS:
-        raise ValueError(f"stream feature ids need spark.sql.shuffle.partitions <= {MAX_PARTITIONS}")
+    """Encode arriving listing files with ``models`` and append each line once to ``output``.
 
+    The ids of a micro-batch follow the largest id of all earlier ones.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        features = encode(batch, models, "arrival", fetches, caps="per_batch", id_offset=epoch_id << ID_EPOCH_SHIFT)
-        features.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        written = load_model(spark, output)
+        last = None if written is None else written.where(F.col("epoch") < epoch_id).agg(F.max("id")).first()[0]
+        batch = batch.persist()
+        try:
+            features = encode(batch, models, "arrival", fetches, id_offset=0 if last is None else last + 1)
+            features.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         drop_stream_repeats(listing_stream(spark, landing))

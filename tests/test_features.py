@@ -166,3 +166,31 @@ def test_saved_models_with_other_vocabulary_or_k_are_refused(spark, tiny, tmp_pa
         fitted_attribute_components(spark, df, names, 4, str(tmp_path / "sparse"))
     with pytest.raises(ValueError):
         fitted_attribute_components(spark, df, names[:-1] + ["sea_distance_m"], 5, str(tmp_path / "sparse"))
+
+
+def test_half_written_batch_is_redone_when_it_comes_back(spark, tiny, tmp_path):
+    listings, fetches, lines = _inputs(spark, tiny)
+    cutoff = default_cutoff(listings)
+    late = listings.where(F.col("received_at") >= F.lit(cutoff))
+    batch = late.groupBy("batch_id").count().orderBy(F.desc("count")).first()["batch_id"]
+    expected = late.where(F.col("batch_id") == batch).dropDuplicates().count()
+    root, models = str(tmp_path / "batches"), str(tmp_path / "models")
+    whole = score_new_batches(spark, listings, fetches, lines, cutoff, str(tmp_path / "other"), models)
+    whole.where(F.col("batch_id") == batch).limit(1).write.partitionBy("batch_id").parquet(root)
+
+    without = score_new_batches(spark, listings.where(F.col("batch_id") != batch), fetches, lines, cutoff, root, models)
+    assert without.where(F.col("batch_id") == batch).count() == 0
+    found = score_new_batches(spark, listings, fetches, lines, cutoff, root, models)
+    assert found.where(F.col("batch_id") == batch).count() == expected
+    assert found.count() == whole.count()
+
+
+def test_partly_saved_list_model_is_fitted_again(spark, tiny, first_run, tmp_path):
+    root, expected = first_run
+    models = str(tmp_path / "models")
+    saved = spark.read.parquet(f"{root}/models/list_loadings")
+    part = saved.where("column_name <> 'list_rooms' and (column_name <> 'list_security' or slot < 5)")
+    part.write.partitionBy("column_name").parquet(f"{models}/list_loadings")
+    listings, fetches, lines = _inputs(spark, tiny)
+    assert _values(run_feature_job(spark, listings, fetches, lines, str(tmp_path / "out"), models)) == expected
+    assert spark.read.parquet(f"{models}/infinity_caps").count() == 5

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featurekiln.operators.categories import fit_levels
 from featurekiln.operators.reduction import (
     ListSpec,
     apply_attribute_components,
     apply_list_loadings,
     fit_attribute_components,
     fit_list_loadings,
+    list_cooccurrence,
     loadings_by_column,
     signed,
 )
@@ -123,25 +125,27 @@ def test_attribute_components_need_rows_and_width(spark):
         fit_attribute_components(df, ["a", "b"], 2)
 
 
-def test_distributed_and_driver_cooccurrence_agree(spark, odd, monkeypatch):
-    from featurekiln.operators import reduction
-
-    df = read_table(spark, odd, "listings")
+def test_cooccurrence_counts_every_pair_of_codes(spark, odd):
+    rows = read_table(spark, odd, "listings")
     specs = [ListSpec("list_rooms", "room_list", width=80), ListSpec("list_equipment", "list_equipment", vocabulary=(10, 20, 10, 30, 140))]
-    n1, driver = reduction.list_cooccurrence(df, specs)
-    monkeypatch.setattr(reduction, "MAX_DRIVER_SETS", 0)
-    n2, distributed = reduction.list_cooccurrence(df, specs)
-    assert n1 == n2 == df.count()
-    for name in driver:
-        assert np.array_equal(driver[name], distributed[name])
-
+    n, found = list_cooccurrence(rows, specs)
+    assert n == rows.count()
+    for spec in specs:
+        index = {code: i for i, code in enumerate(spec.items())}
+        expected = np.zeros((len(index), len(index)))
+        for row in rows.select(spec.present(F.col(spec.column)).alias("codes")).collect():
+            places = [index[code] for code in row["codes"]]
+            expected[np.ix_(places, places)] += 1
+        assert np.array_equal(found[spec.output], expected)
 
-def test_category_ranks_numbered_across_partitions_match_one_window(spark, odd, monkeypatch):
-    from featurekiln.operators import categories
 
-    df = read_table(spark, odd, "listings")
+def test_category_ranks_follow_counts_then_labels(spark, odd):
     columns = ["id_ISO_3166_1", "mandate_origin", "floor_text"]
-    one = sorted(map(tuple, categories.fit_levels(df, columns).collect()), key=repr)
-    monkeypatch.setattr(categories, "SINGLE_TASK_MAX_LABELS", 0)
-    spread = sorted(map(tuple, categories.fit_levels(df, columns).collect()), key=repr)
-    assert one == spread
+    rows = read_table(spark, odd, "listings").select(*columns)
+    levels = fit_levels(rows, columns).where("label is not null").collect()
+    pairs = rows.toPandas()
+    for column in columns:
+        counts = pairs[column].value_counts()
+        expected = sorted(counts.index, key=lambda label: (-counts[label], label.encode()))
+        found = {r["label"]: r["index"] for r in levels if r["column_name"] == column}
+        assert found == {label: float(i) for i, label in enumerate(expected)}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from featurekiln.sources import catalogs, resources
 from featurekiln.sources.listing_csv import read_listing_csv, read_listing_csv_inferred, write_listing_csv
+from featurekiln.sources.rates import daily_rates, quarantined_replies
 from featurekiln.sources.tables import read_table
 
 
@@ -115,3 +118,30 @@ def test_quarantine_is_stored_as_a_table(spark, odd, scratch):
     stored = rates.store_quarantined_replies(fetches, f"{scratch}/quarantine")
     assert stored.count() == rates.quarantined_replies(fetches).count() > 0
     assert set(r["reason"] for r in stored.collect()) <= {"http_status", "no_payload", "bad_json", "not_success", "no_quotes"}
+
+
+def test_daily_rates_hold_quoted_currencies_only(spark):
+    def reply(time, source, **quotes):
+        return json.dumps({"success": True, "timestamp": time, "source": source, "quotes": quotes})
+
+    fetches = spark.createDataFrame(
+        [
+            (1, 200, reply(86_400, "USD", USDEUR=0.9, USDMUR=45.0)),
+            (2, 200, reply(90_000, "USD", USDEUR=0.8, USDMUR=0.0, USDUSD=1.5)),
+            (3, 200, reply(172_800, "USD", USDEUR=0.7)),
+            (4, 200, reply(176_400, 5, USDEUR=0.1)),
+        ],
+        "fetch_id long, http_status int, payload string",
+    ).withColumn("fetched_at", F.timestamp_seconds(F.lit(200_000)))
+    found = {(str(r["day"]), r["currency"]): r["rate"] for r in daily_rates(fetches).collect()}
+    assert found == {
+        ("1970-01-02", "EUR"): 0.8, ("1970-01-02", "MUR"): 45.0, ("1970-01-02", "USD"): 1.5, ("1970-01-03", "EUR"): 0.7,
+    }
+    assert [(r["fetch_id"], r["reason"]) for r in quarantined_replies(fetches).collect()] == [(4, "no_quotes")]
+
+
+def test_csv_with_columns_in_another_order_is_refused(spark, tiny, scratch):
+    rows = read_table(spark, tiny, "listings").limit(5)
+    write_listing_csv(rows.select(*reversed(rows.columns)), f"{scratch}/csv")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_listing_csv(spark, f"{scratch}/csv", staging=f"{scratch}/parsed")[0].collect()
