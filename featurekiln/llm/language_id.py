@@ -17,7 +17,7 @@ the first in the alphabet wins.  Only the text decides on a prediction.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from featurekiln.sources.tables import read_table
 
-SAMPLE_DOCUMENTS, MIN_COUNT = 2_000, 3
+SAMPLE_DOCUMENTS, MIN_COUNT = 500, 3
 LONGEST = 5
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -38,34 +38,39 @@ UNKNOWN = "und"
 class LanguageModel(dict):
     """Rows of ``scores``, one for each word seen so far; a column holds the log frequencies in one language."""
 
-    CACHED = 200_000
+    CACHED = 100_000
 
     def __init__(self, counts: list[tuple[str, str, int, int]]) -> None:
         """``counts``: (lang, part, size, n), where size is 0 for whole words and else the part's length."""
         super().__init__()
         self.languages = sorted({lang for lang, *_ in counts})
         column = {lang: i for i, lang in enumerate(self.languages)}
-        found: dict[tuple[str, int], np.ndarray] = defaultdict(lambda: np.full(len(column), 0.5))
+        #: The row of each part's log frequencies; whole words stand between blanks.
+        self.learned: dict[str, int] = {}
+        names = (f" {part} " if size == 0 else part for _, part, size, _ in counts)
+        rows = [self.learned.setdefault(name, len(self.learned)) for name in names]
+        sizes, columns, found = np.zeros(len(self.learned), int), [column[lang] for lang, *_ in counts], [n for *_, n in counts]
+        sizes[rows] = [size for _, _, size, _ in counts]
         totals = np.ones((LONGEST + 1, len(column)))
-        for lang, part, size, n in counts:
-            found[part, size][column[lang]] += n
-            totals[size, column[lang]] += n
-        self.learned = {key: np.log(n / totals[key[1]]) for key, n in found.items()}
-        self.scores = np.zeros((self.CACHED, len(column)))
+        np.add.at(totals, (sizes[rows], columns), found)
+        self.parts = np.full((len(self.learned), len(column)), 0.5, np.float32)
+        np.add.at(self.parts, (rows, columns), found)
+        self.parts = np.log(self.parts / totals[sizes], dtype=np.float32, casting="same_kind")
+        self.scores = np.zeros((self.CACHED, len(column)), np.float32)
 
     def word_score(self, word: str) -> np.ndarray:
-        score = self.learned.get((word, 0))
-        if score is not None:
-            return score
-        score, at = np.zeros(len(self.languages)), 0
+        row = self.learned.get(f" {word} ")
+        if row is not None:
+            return self.parts[row]
+        rows, at = [], 0
         while at < len(word):
             for size in range(min(LONGEST, len(word) - at), 0, -1):
-                part = self.learned.get((word[at : at + size], size))
-                if part is not None:
-                    score = score + part
+                row = self.learned.get(word[at : at + size])
+                if row is not None:
+                    rows.append(row)
                     break
             at += size
-        return score
+        return self.parts[rows].sum(axis=0)
 
     def __missing__(self, word: str) -> int:
         self.scores[len(self)] = self.word_score(word)
@@ -82,7 +87,7 @@ class LanguageModel(dict):
             if len(self) + len(part) > self.CACHED:
                 self.clear()
             rows = [self[word] for word, _ in part]
-            total += np.array([n for _, n in part]) @ self.scores[rows]
+            total += np.array([n for _, n in part], float) @ self.scores[rows]
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +41,15 @@ class Encoder:
     """Token ids and offsets of texts; both libraries read the same vocabulary and give the same ids."""
 
     def __init__(self, tokenizer_dir: str, name: str) -> None:
-        self.tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, f"{name}.json"))
+        self.path = os.path.join(tokenizer_dir, f"{name}.json")
         with open(os.path.join(tokenizer_dir, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.ranks = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def ids(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit numbers."""
         return self.ranks.encode_to_numpy(text, allowed_special="all")
