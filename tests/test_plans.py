@@ -7,8 +7,10 @@ import io
 
 import pytest
 
+from featurekiln.operators.cleaning import fit_infinity_caps
 from featurekiln.plans import batches, catalogs, categories, cleaning, lists, money
 from featurekiln.plans import features as feature_jobs
+from featurekiln.schema import DEFAULT_ROLES
 from featurekiln.sources import rates, resources
 from featurekiln.sources.tables import materialize, read_table
 
@@ -51,7 +53,9 @@ def test_feature_encoding_does_not_shuffle_rows(spark, tiny, scratch, money_mode
     models = feature_jobs.fit_or_load_models(
         spark, distinct, f"{scratch}/models", resources.load_vocabulary(lines), resources.load_sparse_attributes(lines)
     )
-    caps = "global" if money_mode == "as_of" else "per_batch"
+    bounds = list(DEFAULT_ROLES.capped_bounds)
+    fitted = fit_infinity_caps(distinct.select(*bounds), bounds, DEFAULT_ROLES.cap_fallback).collect()
+    caps = {r["column_name"]: float(r["cap"]) for r in fitted} if money_mode == "as_of" else None
     encoded = feature_jobs.encode(distinct, models, money_mode, fetches, as_of=rates.latest_snapshot_time(fetches), caps=caps)
     text = plan_text(encoded)
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
