@@ -10,9 +10,9 @@ Two ways to pick the rate:
 * one ``as_of`` time for the whole run: the rate table is a few hundred
   entries, checked and inlined as a map literal, so all eight money columns
   convert inside one projection with no join;
-* the arrival time of each row's batch: an as-of join builds one small
-  ``currency -> rate`` map per distinct arrival time, joined once on that
-  time.
+* the arrival time of each row's batch: as-of joins give each distinct
+  arrival time its snapshot, and each snapshot one small ``currency -> rate``
+  map.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.parsing import parse_decimal
-from featurekiln.sources.rates import MAX_CURRENCIES, rates_as_of, rates_at_times
+from featurekiln.operators.asof import as_of_latest
+from featurekiln.sources.rates import MAX_CURRENCIES, rates_as_of, rates_at_times, valid_replies
 
 BASE_CURRENCY = "USD"
-# Distinct arrival times (delivery batches) whose rate maps are broadcast.
+# Distinct arrival times (delivery batches), and rate snapshots with their maps, that are broadcast.
 MAX_ARRIVAL_TIMES = 1_000_000
+MAX_SNAPSHOTS = 20_000
 
 
 def rate_table_as_of(fetches: DataFrame, as_of, base: str = BASE_CURRENCY) -> dict[str, float]:
@@ -65,28 +67,37 @@ def money_to_usd(df: DataFrame, pairs, rate_map: Column, drop_codes: bool = True
     return out.drop(*[code for _, code in pairs]) if drop_codes else out
 
 
-def rate_maps_at_arrival(fetches: DataFrame, df: DataFrame, time_col: str = "received_at", base: str = BASE_CURRENCY) -> DataFrame:
-    """One row per distinct arrival time with the ``currency -> rate`` map valid then."""
-    times = df.select(F.col(time_col).alias("as_of")).distinct()
-    per_time = rates_at_times(fetches, times, "as_of").filter(F.col("base") == base)
-    return per_time.groupBy("as_of").agg(
-        F.map_from_entries(F.collect_list(F.struct("currency", "rate"))).alias("__rates")
-    )
+def rate_maps_by_snapshot(fetches: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+    """One row per snapshot time (``__since``) with the ``currency -> rate`` map valid from then on."""
+    snapshots = valid_replies(fetches).select(F.col("snapshot_ts").alias("__since")).distinct()
+    rates = rates_at_times(fetches, snapshots, "__since").filter(F.col("base") == base)
+    return rates.groupBy("__since").agg(F.map_from_entries(F.collect_list(F.struct("currency", "rate"))).alias("__rates"))
+
+
+def snapshots_at_arrival(fetches: DataFrame, df: DataFrame, time_col: str = "received_at") -> DataFrame:
+    """Each distinct arrival time (``__arrived``) with the latest snapshot at or before it (``__since``)."""
+    arrivals = df.select(F.lit(0).alias("service"), F.col(time_col).alias("ts")).distinct()
+    snapshots = valid_replies(fetches).select(F.lit(0).alias("service"), "snapshot_ts").distinct()
+    latest = as_of_latest(arrivals, snapshots, ["service"], [], probe_ts="ts", event_ts="snapshot_ts")
+    return latest.select(F.col("ts").alias("__arrived"), F.col("event_time").alias("__since"))
 
 
 def money_to_usd_at_arrival(
     df: DataFrame, fetches: DataFrame, pairs, time_col: str = "received_at", drop_codes: bool = True
 ) -> DataFrame:
-    """Convert every pair with the rates valid at each row's arrival time (one join on that time).
+    """Convert every pair with the rates valid at each row's arrival time.
 
-    The per-time rate maps (one row per distinct arrival time) are broadcast
-    after their size is checked, so a delivery holding a large share of the
-    rows is never gathered into one join task.
+    Both the snapshot of each arrival time (two times a row) and the rate map
+    of each snapshot are broadcast after their size is checked, so a delivery
+    holding a large share of the rows is never gathered into one join task.
+    Only the rate history makes the maps more.
     """
     from featurekiln.sources.tables import checked_broadcast
 
-    maps = checked_broadcast(rate_maps_at_arrival(fetches, df, time_col), MAX_ARRIVAL_TIMES)
-    joined = df.join(maps, F.col(time_col) == F.col("as_of"), "left").drop("as_of")
+    snapshots = checked_broadcast(snapshots_at_arrival(fetches, df, time_col), MAX_ARRIVAL_TIMES)
+    maps = checked_broadcast(rate_maps_by_snapshot(fetches), MAX_SNAPSHOTS)
+    joined = df.join(snapshots, F.col(time_col) == F.col("__arrived"), "left").join(maps, "__since", "left")
+    joined = joined.drop("__arrived", "__since")
     rate_map = F.coalesce(F.col("__rates"), F.create_map().cast("map<string,double>"))
     out = joined.withColumns(
         {amount: convert_amount(parse_decimal(amount), F.col(code), rate_map) for amount, code in pairs}

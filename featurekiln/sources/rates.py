@@ -60,10 +60,10 @@ def store_quarantined_replies(fetches: DataFrame, path: str) -> DataFrame:
     return fetches.sparkSession.read.parquet(path)
 
 
-def valid_replies(fetches: DataFrame) -> DataFrame:
-    """Usable replies, one per distinct fetch, with their parsed fields."""
+def usable_replies(fetches: DataFrame) -> DataFrame:
+    """Usable replies with their parsed fields, for tables and streams; copies of a fetch stay."""
     return (
-        _parsed(fetches.dropDuplicates(["fetch_id"]))
+        _parsed(fetches)
         .filter(_reason().isNull())
         .select(
             "fetch_id",
@@ -75,24 +75,31 @@ def valid_replies(fetches: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_rates(fetches: DataFrame) -> DataFrame:
-    """One row per (snapshot_ts, base, currency) with the quoted rate.
+def valid_replies(fetches: DataFrame) -> DataFrame:
+    """Usable replies, one per distinct fetch, with their parsed fields."""
+    return usable_replies(fetches.dropDuplicates(["fetch_id"]))
 
-    A quote key that starts with the base code gives the currency after
-    that prefix (``USDUSD`` gives USD).  When several replies carry the same
-    snapshot, the largest fetch_id wins.  Zero rates are kept here.
-    """
-    quotes = valid_replies(fetches).select(
-        "fetch_id", "snapshot_ts", "base", F.explode("quotes").alias("quote_key", "quote_text")
-    )
-    rates = quotes.filter(F.col("quote_key").startswith(F.col("base"))).select(
+
+def quoted_rates(replies: DataFrame) -> DataFrame:
+    """One row per reply and quoted currency; quotes that aren't numbers are left out."""
+    quotes = replies.select("fetch_id", "snapshot_ts", "base", F.explode("quotes").alias("quote_key", "quote_text"))
+    return quotes.filter(F.col("quote_key").startswith(F.col("base"))).select(
         "fetch_id",
         "snapshot_ts",
         "base",
         F.expr("substring(quote_key, length(base) + 1)").alias("currency"),
         F.col("quote_text").try_cast("double").alias("rate"),
     ).filter(F.col("rate").isNotNull())
-    return rates.groupBy("snapshot_ts", "base", "currency").agg(
+
+
+def snapshot_rates(fetches: DataFrame) -> DataFrame:
+    """One row per (snapshot_ts, base, currency) with the quoted rate.
+
+    A quote key that starts with the base code gives the currency after
+    that prefix (``USDUSD`` gives USD).  When several replies carry the same
+    snapshot, the largest fetch_id wins.  Zero rates are kept here.
+    """
+    return quoted_rates(valid_replies(fetches)).groupBy("snapshot_ts", "base", "currency").agg(
         F.max_by("rate", "fetch_id").alias("rate")
     )
 

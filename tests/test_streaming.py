@@ -93,6 +93,20 @@ def test_daily_counts_drop_lines_behind_the_watermark(spark, scratch):
     assert final == ["2025-01-29", "2025-02-28"]
 
 
+def test_unfinished_versions_are_not_read(spark, scratch):
+    args = (spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    schema = T.StructType.fromDDL(LISTING_DDL)
+    empty = {f.name: None for f in schema.fields}
+    for i in range(4):
+        _deliver(spark, spark.createDataFrame([{**empty, "agency_id": i}], schema), f"{scratch}/landing", i)
+    want = [(i, 1, 0, 0, 1) for i in range(4)]
+    assert sorted(map(tuple, stream_listings.stream_agency_label_counts(*args).collect())) == want
+    # Made up for the test: a newer version whose write has stopped halfway.
+    counts = "agency_id bigint, n_rows bigint, n_interested bigint, n_not_interested bigint, n_other bigint"
+    spark.createDataFrame([(0, 9, 9, 0, 0)], counts).write.parquet(f"{scratch}/out/epoch=9")
+    assert sorted(map(tuple, stream_listings.stream_agency_label_counts(*args).collect())) == want
+
+
 def test_latest_rates_ignore_late_older_snapshots(spark, scratch):
     ddl = stream_rates.FETCH_DDL
     # Made-up rate replies for the test: the second arrives later but carries an older snapshot.
