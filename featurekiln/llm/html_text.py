@@ -59,6 +59,9 @@ LEFT_OUT_WORDS = re.compile(
 )
 KEPT_WORDS = re.compile(r"\b(?:has|with|no|without)[_-]\S+", re.IGNORECASE)
 
+#: Over how many parts the pages of each host are dealt.
+HOST_PARTS = 64
+
 
 class Element(NamedTuple):
     parent: int
@@ -187,8 +190,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     paths = votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
     # Rounded, so that the order in which scores are added can't decide between paths.
     winners = paths.groupBy("host").agg(F.max_by("path", F.struct(F.round("score", 6), "path")).alias("path"))
+    # The pages of a host are dealt over several tasks, each of which gets the host's path.
+    winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int"))
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    return pages.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(_extracted, schema)
+    return pages.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "path").mapInArrow(_extracted, schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
