@@ -114,6 +114,13 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where((100 * smaller >= SIMILAR * larger) & ((100 + SIMILAR) * common >= SIMILAR * total)).select("a", "b")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one link only, to a component that has no link of its own."""
+    ends = links.select("node", F.lit(1).alias("linked")).union(links.select("component", F.lit(0)))
+    found = ends.groupBy("node").agg(F.sum("linked").alias("links"), F.count("*").alias("found"))
+    return found.where("links > 1 or links > 0 and found > links").count() == 0
+
+
 def components(links: DataFrame, run_dir: str) -> DataFrame:
     """The smallest member of each linked group, as rows (node, component), by large and small stars.
 
@@ -122,12 +129,9 @@ def components(links: DataFrame, run_dir: str) -> DataFrame:
     """
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     links = materialize(links.where("node > component").distinct(), f"{run_dir}/0")
-    before, step = None, 0
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(20,0)"))).first()
-        if state == before or not state[0]:
-            return links
-        before, step = state, step + 1
+    step = 0
+    while not _are_stars(links):
+        step += 1
         both = links.union(links.select("component", "node")).toDF("node", "other")
         smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
         large = both.where("other > node").join(smallest, "node").select(F.col("other").alias("node"), "least").distinct()
@@ -135,6 +139,7 @@ def components(links: DataFrame, run_dir: str) -> DataFrame:
         smallest = large.groupBy("node").agg(F.min("least").alias("component"))
         moved = large.join(smallest, "node").where("least > component").select(F.col("least").alias("node"), "component")
         links = materialize(moved.union(smallest).distinct(), f"{run_dir}/{step}")
+    return links
 
 
 def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
