@@ -12,7 +12,7 @@ never expanded into all its pairs: its members are compared with one leader
 each, which joins large groups of near copies after a few rounds.  For buckets
 that still hold several groups, the rest is exact: two sets can only be similar
 if they share one of their rarest shingles, so only members of different groups
-with such a shingle in common are compared.  Every link is confirmed on the full
+with such a shingle in common, and enough others behind it, are compared.  Every link is confirmed on the full
 sets.
 
 Defined results: a text that is NULL or without words has no shingles and no
@@ -154,12 +154,27 @@ def _divided(members: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each node with the leader of one of its buckets, where that is in another group."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "component")
-    leaders = members.groupBy("key").agg(F.min(order).alias("leader"))
+    """Each node with leaders of its buckets, where those are in other groups.
+
+    At first the node that meets most others leads a bucket, as the original of
+    edited copies is closer to them than they are to each other, and a node is
+    compared with the foremost of its leaders.  Later leaders are drawn by chance,
+    and a node is compared with all of them: one for each band at most.
+    """
+    chance = F.xxhash64("node", F.lit(turn))
+    if turn == 0:
+        sizes = members.groupBy("key").agg(F.count("*").alias("found"))
+        meets = members.join(sizes, "key").groupBy("node").agg((-F.sum("found")).alias("rank"))
+        ranked = members.join(meets, "node")
+    else:
+        ranked = members.withColumn("rank", chance)
+    order = F.struct("rank", chance.alias("chance"), "node", "component")
+    leaders = ranked.groupBy("key").agg(F.min(order).alias("leader"))
     met = members.join(leaders, "key").where("component <> leader.component")
-    most = F.min_by("leader.node", F.xxhash64("key", F.lit(turn)))
-    return met.groupBy("node").agg(most.alias("b")).select(F.col("node").alias("a"), "b")
+    if turn == 0:
+        foremost = met.groupBy("node").agg(F.min("leader").alias("leader"))
+        return foremost.select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+    return met.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
 
 
 def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -174,16 +189,20 @@ def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     shared = shingles.join(counts, "key")
     ordered = shared.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("found", "key"))).alias("shared"))
     places = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - (F.col("n") - F.size("shared"))
-    rare = ordered.where(places > 0).select("node", F.explode(F.slice("shared", 1, places.cast("int"))["key"]).alias("key"))
+    first = F.slice("shared", 1, places.cast("int"))["key"]
+    rare = ordered.where(places > 0).select("node", "n", "shared", F.posexplode(first).alias("at", "key"))
+    # All that two sets have in common stands at or behind their first common shingle.
+    rare = rare.select("node", "key", "n", (F.size("shared") - F.col("at")).alias("rest"))
     members = _divided(_labelled(rare, groups))
     sizes = members.groupBy("key", "component").agg(F.count("*").alias("found"))
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("found", "component")).alias("largest"))
     few = members.join(largest, "key").where("component <> largest")
-    few = few.select("key", F.col("node").alias("a"), F.col("component").alias("group_a"), "largest")
+    few = few.select("key", "largest", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "rest")))
     met = few.join(members, "key").where(
-        (F.col("component") == F.col("largest")) | (F.col("group_a") < F.col("component"))
+        ((F.col("component") == F.col("largest")) | (F.col("component_a") < F.col("component")))
+        & ((100 + SIMILAR) * F.least("rest", "rest_a") >= SIMILAR * (F.col("n") + F.col("n_a")))
     )
-    return met.select("a", F.col("node").alias("b")).distinct()
+    return met.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
