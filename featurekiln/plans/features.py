@@ -23,9 +23,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurekiln.functions.fill import fill_by_type, replace_neg_infinity
-from featurekiln.functions.parsing import encode_label
+from featurekiln.functions.parsing import encode_label, parse_decimal
 from featurekiln.operators.categories import apply_levels
 from featurekiln.operators.cleaning import (
     apply_group_caps,
@@ -44,6 +45,7 @@ from featurekiln.plans.lists import fitted_attribute_components, fitted_list_loa
 from featurekiln.schema import ACCEPTED_LABELS, DEFAULT_ROLES, RESPONSE_COLUMN, ListingRoles
 from featurekiln.sources import rates as rate_source
 from featurekiln.sources import resources
+from featurekiln.sources.listing_csv import read_listing_csv
 from featurekiln.sources.tables import materialize, new_run_dir, read_table, remove_own_folder
 
 log = logging.getLogger(__name__)
@@ -157,6 +159,17 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return listings, fetches, lines
 
 
+def distinct_rows(listings: DataFrame, sparse_attributes: list[str], roles: ListingRoles = DEFAULT_ROLES) -> DataFrame:
+    """The distinct lines, with free text (long descriptions) reduced to the number it may hold.
+
+    No encoder reads such text, so the staged copy need not carry it.
+    """
+    money = {c for pair in roles.money_pairs for c in pair}
+    read = money | {roles.label} | set(roles.categories) | set(roles.list_columns) | set(sparse_attributes)
+    free = [f.name for f in listings.schema if isinstance(f.dataType, T.StringType) and f.name not in read]
+    return drop_repeats(listings).withColumns({c: parse_decimal(c) for c in free})
+
+
 def run_feature_job(
     spark: SparkSession,
     listings: DataFrame,
@@ -180,7 +193,7 @@ def run_feature_job(
     as_of = rate_source.latest_snapshot_time(fetches) if as_of is None else as_of
     staging = new_run_dir(spark, "feature_job_staging")
     try:
-        distinct = materialize(drop_repeats(listings), f"{staging}/distinct_rows")
+        distinct = materialize(distinct_rows(listings, sparse, roles), f"{staging}/distinct_rows")
         report_invalid_labels(distinct, roles)
         models = fit_or_load_models(spark, distinct, model_dir, vocab, sparse, roles)
         bounds = list(roles.capped_bounds)
@@ -196,6 +209,31 @@ def run_feature_job(
     return written
 
 
+def features_from_csv(
+    spark: SparkSession,
+    csv_path: str,
+    fetches: DataFrame,
+    resource_lines: DataFrame,
+    output_path: str,
+    model_dir: str,
+    rejected_path: str,
+    as_of=None,
+) -> DataFrame:
+    """Delivered CSV files to the checked feature table, in one call.
+
+    Lines that do not fit the listing schema are written to ``rejected_path``
+    with their file; all others become feature rows at ``output_path``.
+    Empty fields are NULL.
+    """
+    staging = new_run_dir(spark, "csv_delivery")
+    try:
+        listings, rejected = read_listing_csv(spark, csv_path, staging=staging)
+        rejected.write.mode("overwrite").parquet(rejected_path)
+        return run_feature_job(spark, listings, fetches, resource_lines, output_path, model_dir, as_of=as_of)
+    finally:
+        remove_own_folder(spark, staging)
+
+
 def listing_features(spark: SparkSession, tables_dir: str, as_of=None, output_path: str | None = None, model_dir: str | None = None) -> DataFrame:
     """All raw listing lines to one numeric feature row per distinct line, written and returned."""
     listings, fetches, lines = _inputs(spark, tables_dir)
@@ -275,7 +313,7 @@ def score_new_batches(
     cut = F.lit(cutoff).cast("timestamp")
     staging = new_run_dir(spark, "new_batch_staging")
     try:
-        distinct = materialize(drop_repeats(listings), f"{staging}/distinct_rows")
+        distinct = materialize(distinct_rows(listings, sparse, roles), f"{staging}/distinct_rows")
         models = fit_or_load_models(spark, distinct.filter(F.col("received_at") < cut), model_dir, vocab, sparse, roles)
         score = distinct.filter(F.col("received_at") >= cut)
         done = completed_batches(spark, output_root)

@@ -11,7 +11,8 @@ from featurekiln.operators.quality import feature_check
 from featurekiln.operators.reduction import ListSpec
 from featurekiln.plans import features
 from featurekiln.plans.categories import default_cutoff
-from featurekiln.plans.features import FEATURE_COLUMNS, run_feature_job, score_new_batches
+from featurekiln.plans.features import FEATURE_COLUMNS, features_from_csv, run_feature_job, score_new_batches
+from featurekiln.sources.listing_csv import write_listing_csv
 from featurekiln.sources.tables import read_table
 from tests.compare import normalized
 
@@ -194,3 +195,22 @@ def test_partly_saved_list_model_is_fitted_again(spark, tiny, first_run, tmp_pat
     listings, fetches, lines = _inputs(spark, tiny)
     assert _values(run_feature_job(spark, listings, fetches, lines, str(tmp_path / "out"), models)) == expected
     assert spark.read.parquet(f"{models}/infinity_caps").count() == 5
+
+
+def test_csv_files_to_feature_table_in_one_call(spark, tiny, scratch):
+    listings, fetches, lines = _inputs(spark, tiny)
+    write_listing_csv(listings, f"{scratch}/delivery")
+    # Made-up line for the test: text stands where the listing key belongs.
+    with open(f"{scratch}/delivery/late.csv", "w") as file:
+        file.write(",".join(listings.columns) + "\nabc" + "," * (len(listings.columns) - 1) + "\n")
+    out = features_from_csv(
+        spark, f"{scratch}/delivery", fetches, lines, f"{scratch}/out", f"{scratch}/models", f"{scratch}/rejected"
+    )
+    assert tuple(out.columns) == FEATURE_COLUMNS
+    # CSV has no empty text beside NULL.
+    texts = {c: F.nullif(F.col(c), F.lit("")) for c, kind in listings.dtypes if kind == "string"}
+    same = run_feature_job(
+        spark, listings.withColumns(texts), fetches, lines, f"{scratch}/table_out", f"{scratch}/table_models"
+    )
+    assert _values(out) == _values(same)
+    assert [r["line"][:4] for r in spark.read.parquet(f"{scratch}/rejected").collect()] == ["abc,"]
