@@ -28,9 +28,13 @@ def _with_text(changed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in some language; those without a stated language get the predicted one."""
-    found = identify_languages(docs, docs).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with letters; those without a stated language get the predicted one.
+
+    If no document states its language, there is nothing to predict from and it stays NULL.
+    """
+    found = identify_languages(docs, docs).where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    predicted = F.nullif("lang_pred", F.lit(UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

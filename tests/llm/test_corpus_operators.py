@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_unidentified
 from featurekiln.llm.decontamination import find_benchmark_text
 from featurekiln.llm.html_text import extract_main_text
 from featurekiln.llm.language_id import identify_languages
@@ -176,6 +177,12 @@ def test_languages_learned_from_labels(spark, documents):
     assert {r["lang_pred"] for r in identify_languages(asked, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_documents_stay_if_none_states_its_language(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None)]
+    kept = drop_unidentified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert [tuple(row) for row in kept.collect()] == [(1, "some words", None)]
+
+
 def test_licences_of_lines_and_whole_texts(spark):
     texts = ["Copyright 2020 A. Author\nReleased under the MIT Licence", "Text.\nlicensed under the apache license version 2.0!", "No permission", None]
     found = by_id(license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
