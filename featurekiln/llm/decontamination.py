@@ -9,8 +9,10 @@ automaton's start, so only stretches of known words need streaming.
 Words are runs of letters, digits and characters beyond ASCII, with A-Z
 lower-cased; whatever stands between them doesn't matter.
 
-The automaton goes to every worker.  Benchmarks of more than ``MOST_WORDS`` words
-must be given in parts, one call after the other.
+An automaton goes to every worker, so a benchmark of more than ``MOST_WORDS`` words
+has several, each of which searches all texts; their hits are then united.  An item
+that is longer itself is cut into pieces that share all but one word of a window, so
+every window stands whole in one of them.
 
 Defined results: NULL and empty texts have no words and no hits, and such items
 occur nowhere.  Items without an item_id count as hits but aren't named.  Repeated
@@ -21,9 +23,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +42,10 @@ MOST_WORDS = 500_000
 MOST_COVERED = 0.5
 
 FOUND = "n_words long, n_hit long, items array<string>, clean_text string"
+#: Two hashes of a text, a bit for each of its words that tells whether it is hit, and the items found.
+MARKS = "text_a long, text_b long, hit binary, items array<string>"
+#: For texts with hits, by row: the mask of their hit words, and the items.
+Hits = dict[int, tuple[np.ndarray, set[str | None]]]
 
 
 class ItemAutomaton:
@@ -128,8 +137,7 @@ class ItemAutomaton:
                 state = self.shorter[state]
 
 
-def _found(automaton: ItemAutomaton, words: Words) -> dict[int, tuple[np.ndarray, set[str | None]]]:
-    """For texts with hits: the mask of their hit words, and the items."""
+def _found(automaton: ItemAutomaton, words: Words) -> Hits:
     ids = automaton.word_ids(word_hashes(words))
     borders = np.zeros(len(ids) + 1, bool)
     borders[words.row_words] = True
@@ -137,7 +145,7 @@ def _found(automaton: ItemAutomaton, words: Words) -> dict[int, tuple[np.ndarray
     starts = np.flatnonzero(known[1:-1] & (~known[:-2] | borders[:-1]))
     ends = np.flatnonzero(known[1:-1] & (~known[2:] | borders[1:])) + 1
     long = ends - starts >= automaton.least
-    found: dict[int, tuple[np.ndarray, set[str | None]]] = {}
+    found: Hits = {}
     for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
         for first, last, items in automaton.hits(ids[start:end].tolist()):
             row = int(np.searchsorted(words.row_words, start, "right")) - 1
@@ -162,41 +170,86 @@ def _without(words: Words, row: int, hit: np.ndarray) -> str | None:
     return b"".join(kept).decode()
 
 
-def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _automata(benchmark: DataFrame, most_words: int) -> Iterator[ItemAutomaton]:
+    """Automata of at most ``most_words`` words each, which together hold all windows and short items."""
+    items, size = [], 0
+    rows = benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator()
+    while part := list(islice(rows, 1000)):
+        for words in word_blocks(pa.array([row["text"] for row in part], pa.string()), WORD_CHARACTERS):
+            hashes = word_hashes(words)
+            for i, (start, end) in enumerate(pairwise(words.row_words.tolist()), words.first_row):
+                for at in range(start, max(end - WINDOW + 1, start + 1), most_words - WINDOW + 1):
+                    piece = hashes[at : min(at + most_words, end)].copy()
+                    if size + len(piece) > most_words:
+                        yield ItemAutomaton(items)
+                        items, size = [], 0
+                    items.append((part[i]["item_id"], piece))
+                    size += len(piece)
+    yield ItemAutomaton(items)
+
+
+def _with_found(batch: pa.RecordBatch, words: Words, found: Hits) -> pa.RecordBatch:
+    """The rows of ``words`` with the columns of ``FOUND``."""
+    counts = np.diff(words.row_words)
+    part = batch.slice(words.first_row, len(counts))
+    clean = part.column("text").to_pylist()
+    n_hit, named = np.zeros(len(counts), np.int64), [[] for _ in counts]
+    for row, (hit, items) in found.items():
+        n_hit[row], named[row], clean[row] = hit.sum(), sorted(items - {None}), _without(words, row, hit)
+    columns = [pa.array(counts, pa.int64()), pa.array(n_hit), pa.array(named, pa.list_(pa.string())), pa.array(clean, pa.string())]
+    return pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, "n_words", "n_hit", "items", "clean_text"])
+
+
+def _marks(texts: DataFrame, automaton: Broadcast) -> DataFrame:
+    """The hits of one automaton, one row (``MARKS``) for each different text that has any."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_blocks(batch.column("text"), WORD_CHARACTERS):
+                found = _found(automaton.value, words)
+                rows = batch.select(["text_a", "text_b"]).take(pa.array([words.first_row + row for row in found], pa.int64()))
+                hits = pa.array([np.packbits(hit).tobytes() for hit, _ in found.values()], pa.binary())
+                items = pa.array([sorted(items - {None}) for _, items in found.values()], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, hits, items], ["text_a", "text_b", "hit", "items"])
+
+    return texts.mapInArrow(marked, MARKS).dropDuplicates(["text_a", "text_b"])
+
+
+def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, most_words: int = MOST_WORDS) -> DataFrame:
     """``documents`` with n_words, n_hit, items (their ids, sorted) and clean_text.
 
     ``clean_text`` is the text without hit words, or NULL if the text is NULL or
     mostly benchmark text.  Columns of these names are replaced.
     """
-    spark = documents.sparkSession
-    size = benchmark.agg(F.sum(F.size(F.split("text", r"[^\p{L}\p{N}]+")))).first()[0] or 0
-    if size > MOST_WORDS:
-        raise ValueError(f"the benchmark has {size} words; give parts of at most {MOST_WORDS}, one call after the other")
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").collect()
-    items = []
-    for words in word_blocks(pa.array([row["text"] for row in rows], pa.string()), WORD_CHARACTERS):
-        hashes = word_hashes(words)
-        for i, (start, end) in enumerate(zip(words.row_words[:-1], words.row_words[1:], strict=True), words.first_row):
-            items.append((rows[i]["item_id"], hashes[start:end]))
-    automaton = spark.sparkContext.broadcast(ItemAutomaton(items))
+    automata = [documents.sparkSession.sparkContext.broadcast(automaton) for automaton in _automata(benchmark, most_words)]
     added = T.StructType.fromDDL(FOUND)
     documents = documents.drop(*added.names)
+    schema, names, only = T.StructType([*documents.schema.fields, *added.fields]), documents.columns, automata[0]
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            for words in word_blocks(texts, WORD_CHARACTERS):
-                found = _found(automaton.value, words)
-                counts = np.diff(words.row_words)
-                part = batch.slice(words.first_row, len(counts))
-                clean = part.column("text").to_pylist()
-                n_hit, named = np.zeros(len(counts), np.int64), [[] for _ in counts]
-                for row, (hit, items) in found.items():
-                    n_hit[row], named[row], clean[row] = hit.sum(), sorted(items - {None}), _without(words, row, hit)
-                columns = [pa.array(counts, pa.int64()), pa.array(n_hit), pa.array(named, pa.list_(pa.string())), pa.array(clean, pa.string())]
-                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*batch.schema.names, *added.names])
-
-    return documents.mapInArrow(searched, T.StructType([*documents.schema.fields, *added.fields]))
+            for words in word_blocks(batch.column("text"), WORD_CHARACTERS):
+                yield _with_found(batch, words, _found(only.value, words))
+
+    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, marks = batch.select(names), batch.column(batch.num_columns - 1)
+            for words in word_blocks(rows.column("text"), WORD_CHARACTERS):
+                found: Hits = {}
+                for row, count in enumerate(np.diff(words.row_words).tolist()):
+                    if parts := marks[words.first_row + row].as_py():
+                        hit = np.bitwise_or.reduce([np.frombuffer(part["hit"], np.uint8) for part in parts])
+                        found[row] = np.unpackbits(hit, count=count).astype(bool), {item for part in parts for item in part["items"]}
+                yield _with_found(rows, words, found)
+
+    if len(automata) == 1:
+        return documents.mapInArrow(searched, schema)
+    hashes = [F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b")]
+    texts = documents.select("text", *hashes)
+    marks = reduce(DataFrame.union, (_marks(texts, automaton) for automaton in automata))
+    marks = marks.groupBy("text_a", "text_b").agg(F.collect_list(F.struct("hit", "items")).alias("marks")).alias("m")
+    same = (F.xxhash64("d.text") == F.col("m.text_a")) & (F.xxhash64(F.lit(1), "d.text") == F.col("m.text_b"))
+    return documents.alias("d").join(marks, same, "left").select("d.*", "m.marks").mapInArrow(united, schema)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

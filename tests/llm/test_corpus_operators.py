@@ -112,6 +112,14 @@ def test_benchmark_windows_are_found_and_removed(spark, documents, texts):
             assert word.findall(found[i]["clean_text"].translate(LOWER)) == [w for k, w in enumerate(words) if k not in hit]
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, documents, texts):
+    items = [(i, texts[i]) for i in range(10, 40, 3)] + [(1, "one"), (2, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = by_id(find_benchmark_text(documents, benchmark))
+    assert sum(row["n_hit"] > 0 for row in whole.values()) > 10
+    assert by_id(find_benchmark_text(documents, benchmark, most_words=50)) == whole
+
+
 def test_tokens_and_sequences_match_the_tokenizer(documents, texts):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
