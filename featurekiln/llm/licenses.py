@@ -7,6 +7,9 @@ texts and notices.  Notices follow a few phrases, which are combined with the na
 and versions of each licence.  A line counts as a text of its own, as most documents
 hold no more than a notice.
 
+Full licence texts are compared by their letters alone, without copyright notices and
+the holder's name, so that line breaks, numbering and comment signs don't matter.
+
 Defined results: NULL and empty texts have no licence.  Every row is judged for
 itself, so repeated rows have repeated results.
 """
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.llm.columns import SPACE, ascii_lower
+from featurekiln.llm.license_texts import FULL_TEXTS
 from featurekiln.sources.tables import read_table
 
 #: SPDX identifier: names by which notices call the licence.
@@ -61,6 +65,19 @@ SPELLINGS = {
 }
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b|\(c\)|©).*$"
 
+#: What differs between copies of a full text.  Its own sentences may have "copyright" or "(c)" at the start of a line.
+COPYRIGHT_NOTICE = (
+    r"(?m)^[^a-zA-Z\n]*(?:Copyright(?! (?:License|and|Holder|Notice)\b)|\([cC]\) *(?:Copyright|[0-9\[<{])|©).*$"
+    r"|(?is:all\s+rights\s+reserved|neither\s+the\s+names?\s+of\s.{1,200}?\snor\s)"
+)
+#: Every full text holds one of these words.
+FULL_TEXT_WORD = "(?i)warrant|gnu"
+
+
+def letters(text: Column) -> Column:
+    """The form in which full licence texts are compared."""
+    return F.regexp_replace(ascii_lower(F.regexp_replace(text, COPYRIGHT_NOTICE, "")), "[^a-z]+", "")
+
 
 def canonical(text: Column) -> Column:
     """The text in the form whose digest is compared."""
@@ -71,26 +88,32 @@ def canonical(text: Column) -> Column:
 
 
 def license_digests(spark: SparkSession) -> DataFrame:
-    """(digest, license) of all known notices."""
+    """(digest, license) of all known notices and full texts."""
     notices = [(notice.format(name), spdx) for spdx, names in LICENSES.items() for name in [spdx, *names] for notice in NOTICES]
     known = spark.createDataFrame([*notices, (RESERVED, "all-rights-reserved")], "text string, license string")
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct()
+    full = spark.createDataFrame([(digest, spdx) for spdx, digests in FULL_TEXTS.items() for digest in digests], "digest string, license string")
+    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").union(full).distinct()
 
 
 def license_scan(documents: DataFrame) -> DataFrame:
     """Each document's licences, and the one that its whole text consists of."""
     text = F.coalesce("text", F.lit(""))
     named = r"(?i)licen[cs]e|licensed|\bunder\b|\brights\b|spdx|\b(?:cc0?|gpl|lgpl|agpl|mpl|mit|isc|bsd|apache|expat|creative)\b|gplv"
-    # Only short lines can equal a notice, and all notices hold one of these words.
+    # Only short lines can equal a notice, and all notices hold one of these words; full texts of any length are looked up too.
     longest = 2 * max(len(notice) for notice in NOTICES) + 2 * max(len(name) for names in LICENSES.values() for name in names)
     lines = F.filter(F.split(text, "\n"), lambda line: (F.length(line) <= longest) & line.rlike(named))
     whole = F.when(text.rlike(named), F.trim(F.regexp_replace(text, COPYRIGHT_LINE, ""), F.lit(SPACE)))
+    full_lines = F.filter(F.split(text, "\n"), lambda line: (F.length(line) > longest) & line.rlike(FULL_TEXT_WORD))
+
+    def unit(form: Column, whole: bool) -> Column:
+        return F.struct(F.sha2(form, 256).alias("digest"), F.lit(whole).alias("whole"))
+
     units = F.concat(
-        F.transform(lines, lambda line: F.struct(line.alias("text"), F.lit(False).alias("whole"))),
-        F.array(F.struct(F.when(F.length(whole) <= longest, whole).alias("text"), F.lit(True).alias("whole"))),
+        F.transform(lines, lambda line: unit(canonical(line), False)),
+        F.transform(full_lines, lambda line: unit(letters(line), False)),
+        F.array(unit(canonical(F.when(F.length(whole) <= longest, whole)), True), unit(letters(F.when(text.rlike(FULL_TEXT_WORD), text)), True)),
     )
-    units = documents.select("doc_id", F.xxhash64("text").alias("of"), F.explode(units).alias("unit"))
-    units = units.select("doc_id", "of", "unit.whole", F.sha2(canonical(F.col("unit.text")), 256).alias("digest"))
+    units = documents.select("doc_id", F.xxhash64("text").alias("of"), F.explode(units).alias("unit")).select("doc_id", "of", "unit.*")
     found = units.join(license_digests(documents.sparkSession), "digest").groupBy("doc_id", "of").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"), F.max(F.when(F.col("whole"), F.col("license"))).alias("whole_text")
     )

@@ -197,6 +197,21 @@ def test_licences_of_lines_and_whole_texts(spark):
     assert [(r["licenses"], r["whole_text"]) for _, r in sorted(found.items())] == [(["MIT"], "MIT"), (["Apache-2.0"], None), ([], None), ([], None)]
 
 
+def test_full_licence_texts_are_recognised(spark):
+    # The text of the ISC licence with a made-up holder.
+    isc = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+    line = isc.replace("\n", " ")
+    texts = ["ISC License\n\nCopyright (c) 2020, A. Author\n\n" + isc, "A program.\n" + line, "Another " + line]
+    found = by_id(license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [(found[i]["licenses"], found[i]["whole_text"]) for i in range(3)] == [(["ISC"], "ISC"), (["ISC"], None), ([], None)]
+
+
 def test_main_text_follows_the_hosts_common_path(spark):
     page = '<body><nav><a href="/">Home</a></nav><div class="post-{}"><h1>T &amp; u</h1><p>{}<p>two<br>lines</div><div class="box"><p>{}</div><footer>f'
     rows = [(i, "http://h.example/x", page.format(i, "long text " * 20, "short")) for i in range(5)]
