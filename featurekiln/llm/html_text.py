@@ -3,7 +3,9 @@
 Each page scores its containers by the text of their paragraphs, without links.
 The scores are votes for the containers' paths, in which numbers are generalised
 so that ``post-17`` and ``post-18`` are one path.  The path with the most votes of a
-host is then used for all its pages; a page without it uses its own best container.
+host is then used for all its pages; a page without it uses its own best container.  Titles
+and leads often stand outside the container of the other paragraphs, so it is widened
+to its article, or else to the nearest container where such text stands before it.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out, by tag, role or class.
@@ -41,6 +43,7 @@ BLOCKS = {
     "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 PARAGRAPHS = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "dd", "dt"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 #: An element that ends open elements of the same kinds, up to the next container.
 ENDS = {
@@ -147,14 +150,38 @@ class Page:
         total = sum(scores.values())
         return {path: score / total for path, score in scores.items()} if total else {}
 
+    def _leads(self) -> dict[int, int]:
+        """For containers with paragraphs of their own, the first of these; in the body, only headings count."""
+        leads: dict[int, int] = {}
+        for inner, _, text in self.texts:
+            element, tags = inner, set()
+            while element > 0 and self.elements[element].tag not in CONTAINERS:
+                tags.add(self.elements[element].tag)
+                element = self.elements[element].parent
+            told = HEADINGS if self.elements[element].tag == "body" else PARAGRAPHS
+            if tags & told and "a" not in tags and not self.elements[inner].left_out and text.strip():
+                leads.setdefault(element, inner)
+        return leads
+
+    def _widened(self, element: int, leads: dict[int, int]) -> int:
+        """The container around ``element`` that also holds its title and lead, or ``element`` if there is none."""
+        above, at = [], self.elements[element].parent
+        while at > 0:
+            above.append(at)
+            at = self.elements[at].parent
+        article = next((i for i in above if self.elements[i].tag == "article"), None)
+        return article or next((i for i in above if leads.get(i, element) < element), element)
+
     def text(self, path: str | None) -> str:
         """The text below the containers with this path, or below the best one if there is none; one line per block."""
         if not any(part.path == path and not part.left_out for part in self.elements):
             scores = self.path_scores()
             path = max(scores, key=lambda p: (scores[p], p)) if scores else ""
+        leads = self._leads()
+        roots = {self._widened(i, leads) for i, part in enumerate(self.elements) if part.path == path and not part.left_out}
         chosen: list[bool] = []
-        for part in self.elements:
-            chosen.append(part.path == path or part.parent >= 0 and chosen[part.parent])
+        for i, part in enumerate(self.elements):
+            chosen.append(i in roots or part.parent >= 0 and chosen[part.parent])
         blocks: dict[int, list[str]] = defaultdict(list)
         for element, block, text in self.texts:
             if chosen[element] and not self.elements[element].left_out:

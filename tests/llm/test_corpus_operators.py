@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_unidentified
 from featurekiln.llm.decontamination import find_benchmark_text
-from featurekiln.llm.html_text import extract_main_text
+from featurekiln.llm.html_text import Page, extract_main_text
 from featurekiln.llm.language_id import identify_languages
 from featurekiln.llm.licenses import license_scan
 from featurekiln.llm.line_dedup import without_shared_lines
@@ -220,6 +220,14 @@ def test_main_text_follows_the_hosts_common_path(spark):
     assert found[9]["text"] == "T & u\ntiny\ntwo lines" and found[10]["text"] == found[11]["text"] == ""
 
 
+@pytest.mark.parametrize("outer", ["article", 'div class="post"', "body"])
+def test_titles_and_leads_outside_the_inner_container_are_kept(outer):
+    inner = '<div class="side"><p>Other</p></div>' if outer != "body" else ""
+    page = Page(f'<body>{inner}<{outer}><h1>Title</h1><p>lead</p><div class="body"><p>{"long text " * 50}</p></div></{outer.split()[0]}>')
+    scores = page.path_scores()
+    assert page.text(max(scores, key=scores.get)) == "Title\nlead\n" + ("long text " * 50).strip()
+
+
 def test_empty_tables(spark, documents):
     none, folder = documents.limit(0), os.environ["TOKENIZER_DIR"]
     benchmark = spark.createDataFrame([], "item_id long, text string")
