@@ -8,7 +8,9 @@ and leads often stand outside the container of the other paragraphs, so it is wi
 to its article, or else to the nearest container where such text stands before it.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out, by tag, role or class.
+reader comments are left out, by tag, role, class or id.  In an article, and for the
+ids of headings and sections anywhere, a name that merely contains a telling word, as
+``related-work`` does, counts only if most of the element's text is links.
 
 Defined results: NULL and empty pages have an empty text.  A page whose url has no
 host uses its own best container.  Every row is a page, also where page_id repeats.
@@ -60,6 +62,7 @@ LEFT_OUT_WORDS = re.compile(
     r"|navbar|navigation|newsletter|notice|paywall|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*"
     r"|subscribe|toolbar|widget)(?=$|[\s_-])", re.IGNORECASE
 )
+READERS_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?=$|[\s_-])", re.IGNORECASE)
 KEPT_WORDS = re.compile(r"\b(?:has|with|no|without)[_-]\S+", re.IGNORECASE)
 
 #: Over how many parts the pages of each host are dealt.
@@ -79,6 +82,8 @@ class Page:
     def __init__(self, html: str) -> None:
         self.elements = [Element(-1, "", "", False)]
         self.texts: list[tuple[int, int, str]] = []
+        #: Elements that are left out if most of their text is links.
+        self.doubtful: set[int] = set()
         inside, block, at = [0], 0, 0
         last = html.rfind(">") + 1
         while found := TAG.search(html, at, max(last, at)):
@@ -107,6 +112,22 @@ class Page:
                     inside.append(len(self.elements) - 1)
         if at < len(html):
             self.texts.append((inside[-1], block, html[at:]))
+        if self.doubtful:
+            self._leave_out_links()
+
+    def _leave_out_links(self) -> None:
+        """Leave out the doubtful elements that consist mostly of links, with all they hold."""
+        plain, links = dict.fromkeys(self.doubtful, 0), dict.fromkeys(self.doubtful, 0)
+        for element, _, text in self.texts:
+            length, linked = len(text.strip()), False
+            while element > 0 and length and not self.elements[element].left_out:
+                linked |= self.elements[element].tag == "a"
+                if element in self.doubtful:
+                    (links if linked else plain)[element] += length
+                element = self.elements[element].parent
+        for i, part in enumerate(self.elements):
+            if i and (self.elements[part.parent].left_out or i in self.doubtful and links[i] > plain[i]):
+                self.elements[i] = part._replace(left_out=True)
 
     def _end(self, inside: list[int], tags: set[str]) -> None:
         """Close the open elements of these tags, as their end tags may be missing."""
@@ -120,18 +141,30 @@ class Page:
     def _element(self, parent: int, tag: str, attributes: str) -> Element:
         above = self.elements[parent]
         named = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        words = f"{named.get('class', '')} {named.get('id', '')}".strip()
+        told = self._told(tag, KEPT_WORDS.sub("", named.get("class", "")), KEPT_WORDS.sub("", named.get("id", "")), "/article" in above.path)
+        if told is None:
+            self.doubtful.add(len(self.elements))
         left_out = (
             above.left_out
             or tag in LEFT_OUT_TAGS
             or tag == "header" and "/article" not in above.path and "/main" not in above.path
             or named.get("role", "").lower() in LEFT_OUT_ROLES
-            or tag not in ("html", "body", "main", "article") and bool(LEFT_OUT_WORDS.search(KEPT_WORDS.sub("", words)))
+            or bool(told)
             or bool(attributes and HIDDEN.search(attributes))
         )
         label = re.sub(r"\d+", "#", ".".join([tag, *sorted(named.get("class", "").split())]))
         return Element(parent, tag, f"{above.path}/{label}", left_out)
 
+    def _told(self, tag: str, classes: str, name: str, in_article: bool) -> bool | None:
+        """Whether class and id tell that an element holds no main text; None if its links must decide."""
+        if tag in ("html", "body", "main", "article") or not LEFT_OUT_WORDS.search(f"{classes} {name}"):
+            return False
+        # Ids of headings and sections are often made from their titles.
+        names = classes if tag in HEADINGS or tag == "section" else f"{classes} {name}"
+        if not in_article:
+            return bool(LEFT_OUT_WORDS.search(names)) or None
+        return any(map(LEFT_OUT_WORDS.fullmatch, names.split())) or bool(READERS_WORDS.search(names)) or None
+
     def path_scores(self) -> dict[str, float]:
         """The share of the page's paragraph text that each container path holds, nearer containers counting more."""
         scores: dict[str, float] = defaultdict(float)

@@ -228,6 +228,15 @@ def test_titles_and_leads_outside_the_inner_container_are_kept(outer):
     assert page.text(max(scores, key=scores.get)) == "Title\nlead\n" + ("long text " * 50).strip()
 
 
+def test_article_sections_stay_whatever_their_anchors_say():
+    page = Page(
+        '<article><h1>T</h1><section id="social-history"><p>One</p></section><h2 id="related-work">Two</h2><div class="notice-period">Three</div>'
+        '<div class="related-posts"><h3>More</h3><a href="/">Another post</a></div><div class="share"><p>Tell others</p></div>'
+        '<div class="comment-list"><p>A reader</p></div></article>'
+    )
+    assert page.text("/article") == "T\nOne\nTwo\nThree"
+
+
 def test_empty_tables(spark, documents):
     none, folder = documents.limit(0), os.environ["TOKENIZER_DIR"]
     benchmark = spark.createDataFrame([], "item_id long, text string")
