@@ -1,14 +1,15 @@
 """Quality rules whose cutoffs are chosen on labelled documents, with a guaranteed limit on false rejections.
 
 Each rule rejects documents above a cutoff of one measure, such as the share of
-symbols.  A cutoff may be used in a stratum (by default a language) only if the
-labelled good documents there prove, by the exact binomial bound, that it
-rejects at most ``FALSE_REJECTION`` of the good ones.  All strata and rules share
-the permitted error ``SIGNIFICANCE`` evenly (Bonferroni); the cutoffs of one rule
-are ordered, so that testing them from the loosest on needs no further share.
-Among the permitted cutoffs, the one that separates the labelled good and bad
-documents best is used, and the loosest one among equals.  A stratum with too few
-labels rejects nothing by that rule.
+symbols.  The cutoffs of all rules are put into one order for each stratum (by
+default a language): first those that reject many documents labelled bad and few
+without a label.  Going through it makes all rules together ever stricter.  A step may
+be used only if the documents labelled good prove, by the exact binomial bound, that
+it rejects at most ``FALSE_REJECTION`` of the good ones.  As these have no part in the
+order, the steps need no shares of the permitted error ``SIGNIFICANCE``; only the strata
+share it evenly, without those that have too few labels for any proof.  Among the
+permitted steps, the one that separates the labelled good and bad documents best is
+used, and the loosest one among equals.  A stratum without a proof rejects nothing.
 
 Defined results: a NULL text has no words and fails the base rule.  A NULL
 stratum is a stratum of its own.  Labels without a doc_id or quality are ignored.
@@ -20,7 +21,7 @@ from __future__ import annotations
 from functools import reduce
 from math import log, pi
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekiln.llm.columns import let
@@ -113,34 +114,53 @@ def binomial_at_most(found: Column, trials: Column, chance: float) -> Column:
     return F.when(found < trials * chance, below).otherwise(1.0)
 
 
-def permitted_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
-    """The cutoff of each rule that may be used, one row per stratum with labels."""
-    quality = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    percents = F.explode(F.array(*(
-        F.struct(F.lit(rule).alias("rule"), F.ceil(F.coalesce(F.expr(f"try_divide({value})"), F.lit(0))).alias("percent"))
-        for rule, value in ((rule, value.replace(" / ", ", ")) for rule, value in RULES.items())
-    ))).alias("r")
-    labelled = measures.join(quality, "doc_id").select("stratum", "quality", percents).select("stratum", "quality", "r.*")
-    # Documents above each cutoff from 0 to 100 %: those of percent p exceed the cutoffs 0 to p - 1.
-    counts = labelled.groupBy("stratum", "rule", F.least("percent", F.lit(101)).alias("percent")).agg(
-        F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")
+def cutoff_order(rated: DataFrame) -> DataFrame:
+    """For each stratum with bad documents and each rule, the rank of the cutoffs 0 to 100; the highest are used first."""
+    rules = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("percent")) for rule in RULES))).alias("r")
+    counts = rated.where("quality is null or quality <= 0").select("stratum", "quality", rules).groupBy("stratum", "r.rule", "r.percent").agg(
+        F.count("quality").alias("bad"), F.count("*").alias("all")
     )
-    totals = counts.groupBy("stratum", "rule").agg(
-        F.collect_list(F.struct("percent", "good", "bad")).alias("counts"), F.sum("good").alias("good"), F.sum("bad").alias("bad")
+    counts = counts.groupBy("stratum", "rule").agg(F.collect_list(F.struct("percent", "bad", "all")).alias("counts"))
+
+    def above(name: str, cutoff: Column) -> Column:
+        return F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + F.when(c["percent"] > cutoff, c[name]).otherwise(0))
+
+    # The last terms prefer high cutoffs where there are few documents to compare.
+    shares = F.transform(F.sequence(F.lit(0), F.lit(100)), lambda c: above("bad", c) / (above("all", c) + 1 + (100 - c) / 10))
+    # A cutoff is used no later than a lower one of its rule.
+    ranks = let(shares, lambda found: F.transform(found, lambda _, i: F.array_max(F.slice(found, 1, i + 1))))
+    return counts.select("stratum", "rule", ranks.alias("ranks")).groupBy("stratum").agg(
+        *(F.max(F.when(F.col("rule") == rule, F.col("ranks"))).alias(f"ranks_{rule}") for rule in RULES)
     )
 
-    def above(name: str) -> Column:
-        return F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + F.when(c["percent"] > F.col("cutoff"), c[name]).otherwise(0))
 
-    tried = totals.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(100))))
-    tried = tried.select("stratum", "rule", "cutoff", "good", "bad", above("good").alias("good_above"), above("bad").alias("bad_above"))
-    tests = totals.count() or 1
-    chance = binomial_at_most(F.col("good_above"), F.col("good"), FALSE_REJECTION / len(RULES))
+def permitted_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
+    """The cutoff of each rule that may be used, one row per stratum where any may."""
+    quality = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    percents = (F.ceil(F.coalesce(F.expr(f"try_divide({value.replace(' / ', ', ')})"), F.lit(0))).cast("int").alias(rule) for rule, value in RULES.items())
+    rated = measures.join(quality, "doc_id", "left").select("stratum", "quality", *percents)
+    order = cutoff_order(rated).withColumnRenamed("stratum", "of_stratum")
+    # The first step that rejects a document is the highest rank of the cutoffs just below its measures.
+    step = F.greatest(*(F.coalesce(F.get(f"ranks_{rule}", F.least(rule, F.lit(101)) - 1), F.lit(0.0)) for rule in RULES))
+    same = F.col("stratum").eqNullSafe(F.col("of_stratum"))
+    steps = rated.where("quality is not null").join(order, same).groupBy("stratum", step.alias("step")).agg(
+        F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")
+    )
+    stratum = Window.partitionBy("stratum")
+    so_far = stratum.orderBy(F.desc("step"))
+    steps = steps.select(
+        "stratum", "step", F.sum("good").over(stratum).alias("good"), F.sum("bad").over(stratum).alias("bad"),
+        F.sum("good").over(so_far).alias("good_above"), F.sum("bad").over(so_far).alias("bad_above"),
+    ).where(F.col("good") >= log(SIGNIFICANCE) / log(1 - FALSE_REJECTION))
+    strata = steps.select("stratum").distinct().count() or 1
+    chance = binomial_at_most(F.col("good_above"), F.col("good"), FALSE_REJECTION)
     gain = F.coalesce(F.expr("try_divide(bad_above, bad) - try_divide(good_above, good)"), F.lit(0.0))
-    best = tried.where(chance <= SIGNIFICANCE / tests).groupBy("stratum", "rule").agg(
-        F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff")
+    best = steps.where((F.col("step") > 0) & (chance <= SIGNIFICANCE / strata) & (gain > 0)).groupBy("stratum").agg(
+        F.max_by("step", F.struct(gain, "step")).alias("step")
     )
-    return best.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"max_{rule}") for rule in RULES))
+    return best.join(order, same).select("stratum", *(
+        F.size(F.filter(f"ranks_{rule}", lambda rank: rank < F.col("step"))).alias(f"max_{rule}") for rule in RULES
+    ))
 
 
 def apply_quality_rules(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

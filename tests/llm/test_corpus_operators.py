@@ -160,6 +160,13 @@ def test_quality_measures_and_verdict(spark, documents, texts):
     assert chance == pytest.approx(0.118263, abs=1e-5)
 
 
+def test_cutoffs_need_few_labels(spark):
+    rows = [(1000 * k + i, " ".join(f"{lang}{i}b{j}{'###' * (i >= 300)}" for j in range(60)), lang) for k, lang in enumerate("wxyz") for i in range(340)]
+    labels = spark.createDataFrame([(r[0], int(r[0] % 1000 < 300)) for r in rows if not 220 <= r[0] % 1000 < 300], "doc_id long, quality int")
+    found = by_id(apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels))
+    assert all(row["kept"] == (i % 1000 < 300) for i, row in found.items())
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # Addresses and numbers are made up for the test.
     texts = ["Mail a.b@c.org, or call +1 (555) 123-4567\nCard 4111 1111 1111 1111 at 10.0.0.255", "256.1.1.1 4111111111111112 a@b", "", None]
