@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 
@@ -30,6 +31,8 @@ from tokenizers import Tokenizer
 from featurekiln.sources.tables import read_table
 
 CHUNK, OVERLAP = 50_000, 200
+#: Longer texts without a place to cut go to the library that takes white space of any length.
+LONGEST_RUN = 200_000
 TOKEN_LIMIT = 1024
 
 #: How the vocabulary splits texts before merging bytes, and its special token.
@@ -37,6 +40,23 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
+_WORD_END = re.compile(r"(?<!\s)[ \n]")
+
+
+def parts_between_words(text: str, size: int) -> Iterator[str]:
+    """``text`` in parts of ``size`` characters or a little more, to be encoded one by one.
+
+    A part ends before white space that follows another character.  No token spans such
+    a place; where a text has none, its part is as long as need be.
+    """
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + size)
+        end = end.start() if end else len(text)
+        yield text[start:end]
+        start = end
+
+
 class Encoder:
     """Token ids and offsets of texts; both libraries read the same vocabulary and give the same ids."""
 
@@ -52,7 +72,14 @@ class Encoder:
 
     def ids(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit numbers."""
-        return self.ranks.encode_to_numpy(text, allowed_special="all")
+        if len(text) <= CHUNK:
+            return self.ranks.encode_to_numpy(text, allowed_special="all")
+        parts = parts_between_words(text, CHUNK)
+        return np.concatenate([
+            self.ranks.encode_to_numpy(part, allowed_special="all") if len(part) <= LONGEST_RUN
+            else np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, np.uint32)
+            for part in parts
+        ])
 
     def token_starts(self, text: str) -> np.ndarray:
         """The character at which each token begins."""
