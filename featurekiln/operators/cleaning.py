@@ -73,10 +73,6 @@ def caps_per_group(df: DataFrame, columns: list[str], fallback: float, key: str)
     return df.groupBy(key).agg(*aggs)
 
 
-# One cap row per delivery batch: broadcast up to this many batches.
-BROADCAST_MAX_GROUPS = 1_000_000
-
-
 def apply_group_caps(df: DataFrame, caps: DataFrame, columns: list[str], key: str) -> DataFrame:
     """Replace +Infinity using caps joined on ``key`` (the cap table has one row per key).
 
@@ -85,7 +81,7 @@ def apply_group_caps(df: DataFrame, caps: DataFrame, columns: list[str], key: st
     """
     from featurekiln.sources.tables import checked_broadcast
 
-    joined = df.join(checked_broadcast(caps, BROADCAST_MAX_GROUPS), key, "left")
+    joined = df.join(checked_broadcast(caps), key, "left")
     return joined.withColumns(
         {
             c: F.when(F.col(c).cast("double") == F.lit(float("inf")), F.col(f"{c}__cap")).otherwise(F.col(c).cast("double"))

@@ -25,9 +25,6 @@ from featurekiln.operators.asof import as_of_latest
 from featurekiln.sources.rates import MAX_CURRENCIES, rates_as_of, rates_at_times, valid_replies
 
 BASE_CURRENCY = "USD"
-# Distinct arrival times (delivery batches), and rate snapshots with their maps, that are broadcast.
-MAX_ARRIVAL_TIMES = 1_000_000
-MAX_SNAPSHOTS = 20_000
 
 
 def rate_table_as_of(fetches: DataFrame, as_of, base: str = BASE_CURRENCY) -> dict[str, float]:
@@ -94,8 +91,8 @@ def money_to_usd_at_arrival(
     """
     from featurekiln.sources.tables import checked_broadcast
 
-    snapshots = checked_broadcast(snapshots_at_arrival(fetches, df, time_col), MAX_ARRIVAL_TIMES)
-    maps = checked_broadcast(rate_maps_by_snapshot(fetches), MAX_SNAPSHOTS)
+    snapshots = checked_broadcast(snapshots_at_arrival(fetches, df, time_col))
+    maps = checked_broadcast(rate_maps_by_snapshot(fetches))
     joined = df.join(snapshots, F.col(time_col) == F.col("__arrived"), "left").join(maps, "__since", "left")
     joined = joined.drop("__arrived", "__since")
     rate_map = F.coalesce(F.col("__rates"), F.create_map().cast("map<string,double>"))

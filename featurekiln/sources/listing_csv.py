@@ -2,19 +2,20 @@
 
 Agencies deliver listings as CSV files with a header line.  Reading them
 with the declared listing schema (instead of inferring types per file)
-keeps every batch on one schema; lines that do not fit are set aside with
-their file, instead of silently becoming NULLs.
+keeps every batch on one schema, in whatever order a file has its columns;
+lines that do not fit are set aside with their file, instead of silently
+becoming NULLs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurekiln.schema import LISTING_DDL
+from featurekiln.sources.delivery_lines import file_records, read_delivery_lines
+from featurekiln.sources.tables import materialize, new_run_dir
 
-CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Reader and writer options shared by both directions, so files round-trip.
@@ -35,39 +36,27 @@ CSV_OPTIONS = {
 
 def write_listing_csv(df: DataFrame, path: str) -> None:
     """Write listing rows as CSV files with a header line (the delivery format)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, timeZone="UTC").csv(path)
 
 
 def read_listing_csv(
     spark: SparkSession, path: str, ddl: str = LISTING_DDL, staging: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Read delivered CSV files with the declared schema.
+    """Read delivered CSV files with the declared schema, by the names in each file's header.
 
-    Returns ``(rows, rejected)``: the lines that fit the schema, typed, and
-    the lines that do not, with their file and raw text.  The files are
-    parsed once against the whole schema and the parse is written as
-    Parquet under ``staging`` (default: a fresh folder in the work root);
-    both outputs are read from there, so a malformed line is judged on
-    every column and neither output re-parses the text.
+    Returns ``(rows, rejected)``: the lines that fit the schema, typed, and the lines that do
+    not, with file, line number and reason (see ``delivery_lines``).  Columns that a file
+    lacks are NULL; columns unknown to the schema are left out.  The files are parsed once
+    and the parse is written as Parquet under ``staging`` (default: a fresh folder in the
+    work root); both outputs are read from there.
     """
-    from featurekiln.sources.tables import materialize, new_run_dir
-
-    schema = T.StructType.fromDDL(ddl).add(CORRUPT, T.StringType())
-    fields = [f.name for f in T.StructType.fromDDL(ddl).fields]
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(schema)
-        .csv(path)
-        .select(*fields, F.col(CORRUPT).alias("_line"), F.input_file_name().alias("_source_file"))
-    )
-    parsed = materialize(raw, staging or f"{new_run_dir(spark, 'listing_csv')}/parsed")
-    rows = parsed.filter(F.col("_line").isNull()).select(*fields)
-    rejected = parsed.filter(F.col("_line").isNotNull()).select(
-        F.col("_source_file").alias("source_file"), F.col("_line").alias("line")
+    staging = staging or new_run_dir(spark, "listing_csv")
+    records = file_records(spark, path, staging)
+    parsed = materialize(read_delivery_lines(records, ddl, file="source_file", given=()), f"{staging}/parsed")
+    return (
+        parsed.where("reason is null").select(*T.StructType.fromDDL(ddl).names),
+        parsed.where("reason is not null").select("source_file", "line_no", "reason", "line"),
     )
-    return rows, rejected
 
 
 def read_listing_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

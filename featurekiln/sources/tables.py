@@ -55,17 +55,22 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
+# Every executor holds a broadcast table whole.
+BROADCAST_MAX_BYTES = 64 << 20
 
-    The table is checkpointed first (in spark.checkpoint.dir), so counting it
+
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its values take at most ``max_bytes`` as text, else as is.
+
+    The table is checkpointed first (in spark.checkpoint.dir), so measuring it
     does not compute it twice and a join reads it from the checkpoint.
     Beyond the bound the join stays a shuffle join, where adaptive execution
     splits skewed keys.
     """
     work_root(df.sparkSession)
     small = df.checkpoint(eager=True)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(small) if size <= max_bytes else small
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:

@@ -87,7 +87,7 @@ def test_catalog_entries_and_check(spark):
     assert check[1]["consecutive"] and check[1]["starts_at_zero"] and check[1]["codes"] == [0, 1, 2]
     assert not check[2]["consecutive"] and check[2]["bad_entries"] == 2 and check[2]["codes"] == [0, 2, 2]
     assert not check[3]["parseable"] and check[3]["consecutive"] and not check[3]["starts_at_zero"]
-    assert catalogs.latest_parseable_version(docs, "room") == 2
+    assert catalogs.latest_complete_version(docs, "room") == 1
     vocab = catalogs.build_vocabulary(docs, "room", 1)
     assert [r["code"] for r in vocab.orderBy("position").collect()] == [0, 1, 2]
     with pytest.raises(Exception):
@@ -140,8 +140,9 @@ def test_daily_rates_hold_quoted_currencies_only(spark):
     assert [(r["fetch_id"], r["reason"]) for r in quarantined_replies(fetches).collect()] == [(4, "no_quotes")]
 
 
-def test_csv_with_columns_in_another_order_is_refused(spark, tiny, scratch):
+def test_csv_with_columns_in_another_order_is_read(spark, tiny, scratch):
     rows = read_table(spark, tiny, "listings").limit(5)
     write_listing_csv(rows.select(*reversed(rows.columns)), f"{scratch}/csv")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_listing_csv(spark, f"{scratch}/csv", staging=f"{scratch}/parsed")[0].collect()
+    found, rejected = read_listing_csv(spark, f"{scratch}/csv", staging=f"{scratch}/parsed")
+    assert found.columns == rows.columns and rejected.count() == 0
+    assert _canon(found.collect()) == _canon(rows.collect())
