@@ -26,18 +26,28 @@ def fit_levels(df: DataFrame, columns: list[str]) -> DataFrame:
     the rows runs once, then ranked (see ``_ranked``).  Each column's NULL
     row carries the NULL count and the label count.
     """
+    from featurekiln.sources.tables import work_root
+
+    work_root(df.sparkSession)
+    return levels_from_counts(label_rows(df, columns).checkpoint(eager=True), columns)
+
+
+def label_rows(df: DataFrame, columns: list[str], *by: str) -> DataFrame:
+    """How many rows hold each label of each column, for each combination of ``by``."""
     pairs = df.select(
+        *by,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label")) for c in columns])
         ).alias("p")
-    ).select("p.*")
-    from featurekiln.sources.tables import work_root
+    ).select(*by, "p.*")
+    return pairs.groupBy(*by, "column_name", "label").agg(F.count(F.lit(1)).alias("n_rows"))
 
-    work_root(df.sparkSession)
-    counts = pairs.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n_rows")).checkpoint(eager=True)
+
+def levels_from_counts(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """The table of ``fit_levels``, from checkpointed counts (column_name, label, n_rows)."""
     ranked = _ranked(counts)
     # Columns without any NULL still get their NULL row (count 0); an empty input gets one per column.
-    spark = df.sparkSession
+    spark = counts.sparkSession
     zero = spark.createDataFrame([(c, None, 0, None) for c in columns], "column_name string, label string, n_rows bigint, index double")
     missing_null = zero.join(ranked.filter(F.col("label").isNull()).select("column_name"), "column_name", "left_anti")
     label_total = ranked.groupBy("column_name").agg(F.count("label").cast("double").alias("n_labels"))

@@ -32,6 +32,17 @@ def save_model(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def record_fit(path: str, models: list[str], rows: DataFrame) -> None:
+    """Store beside the model at ``path`` when these models were fitted, and on how many rows.
+
+    Record a fit before its model is saved: a run that stops in between fits and records again.
+    """
+    n_rows = rows.count()
+    facts = rows.sparkSession.createDataFrame([(m, n_rows) for m in models], "model string, fitted_rows long")
+    facts = facts.withColumn("fitted_at", F.current_timestamp()).coalesce(1)
+    facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model").parquet(f"{path}_fits")
+
+
 def params_json(**params) -> str:
     return json.dumps(params, sort_keys=True)
 

@@ -11,9 +11,9 @@ distinct texts, one parse per text and a merge into distinct code sets,
 whose counts are spread over ``G`` (see ``list_cooccurrence``).
 
 Sparse attributes: a handful of numeric columns, NULL filled with -1,
-reduced to k components.  The centred cross products are plain SQL sums
-(two passes: means, then centred sums), so the covariance stays accurate
-when values are large.
+reduced to k components.  Means and covariances come from one aggregate that
+stays accurate when values are large, and those of several groups of rows can
+be merged.
 
 In both cases only the small ``n x n`` matrix reaches the driver, where
 NumPy's symmetric eigensolver gives the loadings.  Scores are not centred
@@ -27,9 +27,10 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.fill import fill_by_type
@@ -107,7 +108,15 @@ def top_components(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, flo
 
 
 def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[str, np.ndarray]]:
-    """Row count and exact co-occurrence counts of every list's items.
+    """Row count and exact co-occurrence counts of every list's items (see ``list_cooccurrence_by``)."""
+    found = list_cooccurrence_by(df.withColumn("__group", F.lit(0)), specs, "__group")
+    return found.get(0, (0, {spec.output: np.zeros((len(spec.items()),) * 2) for spec in specs}))
+
+
+def list_cooccurrence_by(df: DataFrame, specs: list[ListSpec], by: str) -> dict[object, tuple[int, dict[str, np.ndarray]]]:
+    """For each value of ``by``, the row count and exact co-occurrence counts of every list's items.
+
+    The counts of several groups add up to those of all their rows.
 
     Pass 1 (over the rows): one grouped count of the raw list texts, all
     lists at once.  No text is parsed here; partial aggregation before the
@@ -124,22 +133,23 @@ def list_cooccurrence(df: DataFrame, specs: list[ListSpec]) -> tuple[int, dict[s
 
     work_root(df.sparkSession)
     lists = F.array(*(F.struct(F.lit(k).alias("k"), F.col(spec.column).alias("text")) for k, spec in enumerate(specs)))
-    texts = df.select(F.explode(lists).alias("l")).groupBy("l.k", "l.text").agg(F.count(F.lit(1)).alias("n"))
+    texts = df.select(F.col(by).alias("by"), F.explode(lists).alias("l")).groupBy("by", "l.k", "l.text").agg(F.count(F.lit(1)).alias("n"))
     texts = texts.checkpoint(eager=True)
 
     per_list = [
-        texts.filter(F.col("k") == k).select("k", F.array_sort(spec.present(F.col("text"))).alias("codes"), "n")
+        texts.filter(F.col("k") == k).select("by", "k", F.array_sort(spec.present(F.col("text"))).alias("codes"), "n")
         for k, spec in enumerate(specs)
     ]
-    sets = reduce(DataFrame.unionByName, per_list).groupBy("k", "codes").agg(F.sum("n").alias("n"))
-    pairs = sets.select("k", "n", "codes", F.explode("codes").alias("a")).select("k", "n", "a", F.explode("codes").alias("b"))
+    sets = reduce(DataFrame.unionByName, per_list).groupBy("by", "k", "codes").agg(F.sum("n").alias("n"))
+    firsts = sets.select("by", "k", "n", "codes", F.explode("codes").alias("a"))
+    pairs = firsts.select("by", "k", "n", "a", F.explode("codes").alias("b"))
 
-    mats = {spec.output: np.zeros((len(spec.items()), len(spec.items()))) for spec in specs}
+    rows = texts.filter(F.col("k") == 0).groupBy("by").agg(F.sum("n").alias("n")).collect()
+    found = {r["by"]: (int(r["n"]), {spec.output: np.zeros((len(spec.items()),) * 2) for spec in specs}) for r in rows}
     index = [{v: i for i, v in enumerate(spec.items())} for spec in specs]
-    for r in pairs.groupBy("k", "a", "b").agg(F.sum("n").alias("n")).collect():
-        mats[specs[r["k"]].output][index[r["k"]][r["a"]], index[r["k"]][r["b"]]] = float(r["n"])
-    n_rows = texts.filter(F.col("k") == 0).agg(F.sum("n").alias("n")).collect()[0]["n"]
-    return int(n_rows or 0), mats
+    for r in pairs.groupBy("by", "k", "a", "b").agg(F.sum("n").alias("n")).collect():
+        found[r["by"]][1][specs[r["k"]].output][index[r["k"]][r["a"]], index[r["k"]][r["b"]]] = float(r["n"])
+    return found
 
 
 def _expand_to_slots(item_counts: np.ndarray, spec: ListSpec) -> np.ndarray:
@@ -159,7 +169,11 @@ def covariance_from_counts(g: np.ndarray, n: int) -> np.ndarray:
 
 def fit_list_loadings(df: DataFrame, specs: list[ListSpec]) -> DataFrame:
     """Fitted first-component loadings of every list: ``(column_name, slot, code, loading, explained, params)``."""
-    n, mats = list_cooccurrence(df, specs)
+    return loadings_from_counts(df.sparkSession, specs, *list_cooccurrence(df, specs))
+
+
+def loadings_from_counts(spark: SparkSession, specs: list[ListSpec], n: int, mats: dict[str, np.ndarray]) -> DataFrame:
+    """The table of ``fit_list_loadings``, from a row count and co-occurrence counts."""
     out = []
     for spec in specs:
         counts = _expand_to_slots(mats[spec.output], spec)
@@ -168,7 +182,7 @@ def fit_list_loadings(df: DataFrame, specs: list[ListSpec]) -> DataFrame:
         explained = float(values[0] / trace) if trace != 0 else float("nan")
         for slot, code in enumerate(spec.slot_codes()):
             out.append((spec.output, slot, int(code), float(comps[slot, 0]), explained, spec.params()))
-    return df.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         out, "column_name string, slot int, code int, loading double, explained double, params string"
     )
 
@@ -213,22 +227,54 @@ def attribute_vector(df: DataFrame, names: list[str]) -> list[Column]:
     return [c.alias(n) for n, c in _filled_attributes(df, names).items()]
 
 
+class Moments(NamedTuple):
+    """Row count, means and summed centred products of some columns."""
+
+    rows: int
+    means: np.ndarray
+    products: np.ndarray
+
+    def merged(self, other: Moments) -> Moments:
+        """The moments of both groups of rows together."""
+        rows = self.rows + other.rows
+        if not rows:
+            return self
+        apart = other.means - self.means
+        between = np.outer(apart, apart) * (self.rows * other.rows / rows)
+        return Moments(rows, self.means + apart * (other.rows / rows), self.products + other.products + between)
+
+
+def attribute_moments(df: DataFrame, names: list[str], by: str) -> dict[object, Moments]:
+    """The moments of the filled attributes for each value of ``by``, in one pass."""
+    x = df.select(F.col(by).alias("__by"), *attribute_vector(df, names))
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    sums = x.groupBy("__by").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(name).alias(f"m{i}") for i, name in enumerate(names)],
+        *[F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i, j in pairs],
+    )
+    found = {}
+    for r in sums.collect():
+        products = np.zeros((len(names), len(names)))
+        for i, j in pairs:
+            products[i, j] = products[j, i] = r[f"c{i}_{j}"] * r["n"]
+        found[r["__by"]] = Moments(r["n"], np.array([r[f"m{i}"] for i in range(len(names))]), products)
+    return found
+
+
 def fit_attribute_components(df: DataFrame, names: list[str], k: int) -> DataFrame:
     """k leading components of the filled attributes: ``(component, column_name, loading, explained, params)``."""
+    moments = attribute_moments(df.withColumn("__group", F.lit(0)), names, "__group")
+    return components_from_moments(df.sparkSession, names, k, moments.get(0))
+
+
+def components_from_moments(spark: SparkSession, names: list[str], k: int, moments: Moments | None) -> DataFrame:
+    """The table of ``fit_attribute_components``, from the attributes' moments."""
     if len(names) < k:
         raise ValueError(f"{k} components need at least {k} attributes, got {len(names)}")
-    x = df.select(*attribute_vector(df, names))
-    stats = x.agg(F.count(F.lit(1)).alias("n"), *[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)]).collect()[0]
-    n_rows = int(stats["n"])
-    if n_rows < 2:
+    if moments is None or moments.rows < 2:
         raise ValueError("principal components need at least two rows")
-    means = [float(stats[f"m{i}"]) for i in range(len(names))]
-    centred = [F.col(n) - F.lit(means[i]) for i, n in enumerate(names)]
-    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    sums = x.agg(*[F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}") for i, j in pairs]).collect()[0]
-    cov = np.zeros((len(names), len(names)))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = float(sums[f"c{i}_{j}"]) / (n_rows - 1)
+    cov = moments.products / (moments.rows - 1)
     comps, values, trace = top_components(cov, k)
     from featurekiln.operators.models import params_json
 
@@ -238,7 +284,7 @@ def fit_attribute_components(df: DataFrame, names: list[str], k: int) -> DataFra
         for c in range(k)
         for i, name in enumerate(names)
     ]
-    return df.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         rows, "component int, column_name string, loading double, explained double, params string"
     )
 

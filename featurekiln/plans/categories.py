@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurekiln.operators.categories import BROADCAST_MAX_LABELS, apply_levels, fit_levels
 from featurekiln.operators.cleaning import drop_repeats
-from featurekiln.operators.models import check_params, load_model, params_json, save_model, with_params
+from featurekiln.operators.models import check_params, load_model, params_json, record_fit, save_model, with_params
 from featurekiln.schema import CATEGORY_COLUMNS
 from featurekiln.sources.tables import new_run_dir, read_table
 
@@ -30,6 +30,7 @@ def fitted_levels(spark: SparkSession, rows: DataFrame, model_dir: str, columns=
     if saved is not None:
         check_params(saved, params, "category rank")
         return saved
+    record_fit(model_dir, [f"encode_list_{c}" for c in columns], rows)
     return save_model(with_params(fit_levels(rows, list(columns)), params), model_dir)
 
 

@@ -101,16 +101,19 @@ def encode(
 ) -> DataFrame:
     """Encode distinct listing rows into feature rows.
 
-    ``money`` is ``"as_of"`` (one rate time for all rows) or ``"arrival"``
-    (rates valid at each row's ``received_at``).  ``caps`` holds the cap
+    ``money`` is ``"as_of"`` (one rate time for all rows), ``"arrival"``
+    (rates valid at each row's ``received_at``) or ``"converted"`` (the
+    amounts are in US dollars already).  ``caps`` holds the cap
     of each bound; without it, every ``batch_id`` gets caps of its own.
     """
     input_columns = df.columns
     codes = [c for _, c in roles.money_pairs]
     if money == "as_of":
         out = money_to_usd(df, roles.money_pairs, rate_map_literal(rate_table_as_of(fetches, as_of)))
-    else:
+    elif money == "arrival":
         out = money_to_usd_at_arrival(df, fetches, roles.money_pairs)
+    else:
+        out = df
     has_label = roles.label in input_columns
     if has_label:
         out = out.withColumn(RESPONSE_COLUMN, encode_label(roles.label, ACCEPTED_LABELS)).drop(roles.label)

@@ -9,7 +9,7 @@ from featurekiln.functions.parsing import multi_hot_range_text as range_vector
 from featurekiln.functions.parsing import multi_hot_vocabulary as vocabulary_vector
 from featurekiln.functions.parsing import parse_code_list
 from featurekiln.operators.cleaning import drop_repeats
-from featurekiln.operators.models import check_params, load_model, save_model
+from featurekiln.operators.models import check_params, load_model, record_fit, save_model
 from featurekiln.operators.reduction import (
     ListSpec,
     apply_attribute_components,
@@ -174,6 +174,7 @@ def fitted_list_loadings(spark: SparkSession, rows: DataFrame, specs: list[ListS
                 continue
         missing.append(spec)
     if missing:
+        record_fit(path, [f"pca_{spec.output}" for spec in missing], rows)
         fitted = fit_list_loadings(rows, missing)
         replace = fitted.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         replace.partitionBy("column_name").parquet(path)
@@ -220,6 +221,7 @@ def fitted_attribute_components(spark: SparkSession, rows: DataFrame, names: lis
     if saved is not None:
         check_params(saved, params_json(columns=list(names), k=k), "sparse attribute")
         return saved
+    record_fit(path, ["pca_main"], rows)
     return save_model(fit_attribute_components(rows, names, k), path)
 
 
