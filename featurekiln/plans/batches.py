@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekiln.operators.models import load_model
 from featurekiln.schema import LABEL_COLUMN
-from featurekiln.sources.tables import read_table
+from featurekiln.sources.tables import checked_broadcast, materialize, new_run_dir, read_table
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,9 +122,33 @@ def _state_columns(state: DataFrame) -> DataFrame:
     )
 
 
-def listing_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every listing: greatest update time (NULL lowest), then arrival, then batch."""
-    return _state_columns(_version_state(read_table(spark, tables_dir, "listings")))
+def listing_latest_version(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Current version of every listing: greatest update time (NULL lowest), then arrival, then batch.
+
+    With a ``state_dir`` of an earlier run, only batches that arrived since are merged.
+    """
+    return merge_batches(read_table(spark, tables_dir, "listings"), state_dir or f"{new_run_dir(spark, 'listing_latest_version')}/state")
+
+
+def merge_batches(listings: DataFrame, state_dir: str) -> DataFrame:
+    """Merge all delivery batches that the current-state table lacks into it, and return it.
+
+    Every merge writes a new version of the table and then names the batches in it.  So a
+    batch counts once however often it is given, and a merge that stopped halfway is redone.
+    """
+    spark = listings.sparkSession
+    merged = load_model(spark, f"{state_dir}/merged_batches")
+    version, current, new = 0, None, listings
+    if merged is not None:
+        version = merged.agg(F.max("version")).first()[0]
+        current = spark.read.parquet(f"{state_dir}/listings/{version}")
+        new = listings.join(checked_broadcast(merged.select("batch_id")), "batch_id", "left_anti")
+    batches = new.select("batch_id").distinct().checkpoint()
+    if current is not None and batches.isEmpty():
+        return current
+    state = materialize(upsert_latest_versions(current, new), f"{state_dir}/listings/{version + 1}")
+    batches.write.mode("overwrite").parquet(f"{state_dir}/merged_batches/version={version + 1}")
+    return state
 
 
 def upsert_latest_versions(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:

@@ -20,6 +20,21 @@ def test_upserting_batches_in_any_order_equals_one_pass(spark, odd):
         assert sorted(map(tuple, state.collect())) == once
 
 
+def test_a_batch_merges_once_into_the_stored_table(spark, odd, scratch):
+    rows = read_table(spark, odd, "listings")
+    ids = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+    once = sorted(map(tuple, batches.listing_latest_version(spark, odd).collect()))
+    state = f"{scratch}/state"
+    for some in (ids[1:], ids[1:], ids[:1], ids):
+        found = batches.merge_batches(rows.filter(F.col("batch_id").isin(some)), state)
+    assert sorted(map(tuple, found.collect())) == once
+    assert spark.read.parquet(f"{state}/merged_batches").count() == len(ids)
+    # A merge that stopped before it named its batches leaves a version that the next one replaces.
+    rows.limit(3).write.parquet(f"{state}/listings/3")
+    more = rows.limit(1).withColumns({"batch_id": F.lit(-1).cast("long"), "listing_key": F.lit(-1).cast("long")})
+    assert batches.merge_batches(more, state).count() == len(once) + 1
+
+
 def test_sketches_within_five_percent(spark, sf001):
     for row in sizing.approx_category_cardinality(spark, sf001).collect():
         assert abs(row["approx_distinct"] - row["true_distinct"]) <= 0.05 * row["true_distinct"]

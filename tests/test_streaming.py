@@ -92,6 +92,12 @@ def test_daily_counts_drop_lines_behind_the_watermark(spark, scratch):
     final = sorted(r["day"].isoformat() for r in stream_listings.finalized_days(spark, f"{scratch}/out").collect())
     assert final == ["2025-01-29", "2025-02-28"]
 
+    # Even later, finished days are not written again.
+    _deliver(spark, spark.createDataFrame([line(7, 4, d(2025, 8, 1), d(2025, 8, 1, 8))], schema), f"{scratch}/landing", 3)
+    stream_listings.stream_daily_listing_counts(*args)
+    written = spark.read.parquet(f"{scratch}/out/finished").groupBy("epoch").agg(F.sort_array(F.collect_list("day")).alias("days"))
+    assert [list(map(str, r["days"])) for r in written.orderBy("epoch").collect()] == [["2025-01-29", "2025-02-28"], ["2025-04-15"]]
+
 
 def test_unfinished_versions_are_not_read(spark, scratch):
     args = (spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
