@@ -33,8 +33,8 @@ from featurekiln.sources.tables import read_table
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.DOTALL
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 #: Elements whose content isn't markup, elements without an end tag, and elements that begin a new block.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
@@ -74,16 +74,18 @@ class Element(NamedTuple):
     tag: str
     path: str
     left_out: bool
+    #: The milder judgement that holds inside the container of the main text.
+    left_out_inside: bool
 
 
 class Page:
     """The elements of a page, parents first, and its texts as (element, block, text)."""
 
     def __init__(self, html: str) -> None:
-        self.elements = [Element(-1, "", "", False)]
+        self.elements = [Element(-1, "", "", False, False)]
         self.texts: list[tuple[int, int, str]] = []
-        #: Elements that are left out if most of their text is links.
-        self.doubtful: set[int] = set()
+        #: Elements that are left out if most of their text is links, by either judgement.
+        self.doubtful: dict[str, set[int]] = {"left_out": set(), "left_out_inside": set()}
         inside, block, at = [0], 0, 0
         last = html.rfind(">") + 1
         while found := TAG.search(html, at, max(last, at)):
@@ -112,22 +114,23 @@ class Page:
                     inside.append(len(self.elements) - 1)
         if at < len(html):
             self.texts.append((inside[-1], block, html[at:]))
-        if self.doubtful:
-            self._leave_out_links()
+        for judgement, doubtful in self.doubtful.items():
+            if doubtful:
+                self._leave_out_links(judgement, doubtful)
 
-    def _leave_out_links(self) -> None:
+    def _leave_out_links(self, judgement: str, doubtful: set[int]) -> None:
         """Leave out the doubtful elements that consist mostly of links, with all they hold."""
-        plain, links = dict.fromkeys(self.doubtful, 0), dict.fromkeys(self.doubtful, 0)
+        plain, links = dict.fromkeys(doubtful, 0), dict.fromkeys(doubtful, 0)
         for element, _, text in self.texts:
             length, linked = len(text.strip()), False
-            while element > 0 and length and not self.elements[element].left_out:
+            while element > 0 and length and not getattr(self.elements[element], judgement):
                 linked |= self.elements[element].tag == "a"
-                if element in self.doubtful:
+                if element in doubtful:
                     (links if linked else plain)[element] += length
                 element = self.elements[element].parent
         for i, part in enumerate(self.elements):
-            if i and (self.elements[part.parent].left_out or i in self.doubtful and links[i] > plain[i]):
-                self.elements[i] = part._replace(left_out=True)
+            if i and (getattr(self.elements[part.parent], judgement) or i in doubtful and links[i] > plain[i]):
+                self.elements[i] = part._replace(**{judgement: True})
 
     def _end(self, inside: list[int], tags: set[str]) -> None:
         """Close the open elements of these tags, as their end tags may be missing."""
@@ -141,19 +144,21 @@ class Page:
     def _element(self, parent: int, tag: str, attributes: str) -> Element:
         above = self.elements[parent]
         named = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        told = self._told(tag, KEPT_WORDS.sub("", named.get("class", "")), KEPT_WORDS.sub("", named.get("id", "")), "/article" in above.path)
-        if told is None:
-            self.doubtful.add(len(self.elements))
-        left_out = (
-            above.left_out
-            or tag in LEFT_OUT_TAGS
-            or tag == "header" and "/article" not in above.path and "/main" not in above.path
+        names = KEPT_WORDS.sub("", named.get("class", "")), KEPT_WORDS.sub("", named.get("id", ""))
+        told, told_inside = self._told(tag, *names, "/article" in above.path), self._told(tag, *names, True)
+        for judgement, verdict in (("left_out", told), ("left_out_inside", told_inside)):
+            if verdict is None:
+                self.doubtful[judgement].add(len(self.elements))
+        never = (
+            tag in LEFT_OUT_TAGS
             or named.get("role", "").lower() in LEFT_OUT_ROLES
-            or bool(told)
-            or bool(attributes and HIDDEN.search(attributes))
+            or "hidden" in named
+            or bool(HIDDEN_STYLE.search(named.get("style", "")))
         )
+        header = tag == "header" and "/article" not in above.path and "/main" not in above.path
+        left_out, left_out_inside = above.left_out or never or header or bool(told), above.left_out_inside or never or bool(told_inside)
         label = re.sub(r"\d+", "#", ".".join([tag, *sorted(named.get("class", "").split())]))
-        return Element(parent, tag, f"{above.path}/{label}", left_out)
+        return Element(parent, tag, f"{above.path}/{label}", left_out, left_out_inside)
 
     def _told(self, tag: str, classes: str, name: str, in_article: bool) -> bool | None:
         """Whether class and id tell that an element holds no main text; None if its links must decide."""
@@ -215,9 +220,12 @@ class Page:
         chosen: list[bool] = []
         for i, part in enumerate(self.elements):
             chosen.append(i in roots or part.parent >= 0 and chosen[part.parent])
+        # A container that is not the whole page is the article, so its headers and notices belong to it.
+        inside = all(self.elements[i].tag not in ("body", "html", "") for i in roots)
         blocks: dict[int, list[str]] = defaultdict(list)
         for element, block, text in self.texts:
-            if chosen[element] and not self.elements[element].left_out:
+            part = self.elements[element]
+            if chosen[element] and not (part.left_out_inside if inside else part.left_out):
                 blocks[block].append(text)
         lines = (" ".join(unescape("".join(texts)).split()) for texts in blocks.values())
         return "\n".join(line for line in lines if line)

@@ -253,3 +253,21 @@ def test_empty_tables(spark, documents):
         packed_sequences(none, folder), apply_quality_rules(none, labels), find_personal_data(none), license_scan(none),
     ):
         assert result.count() == 0
+
+
+PARAGRAPH = "A paragraph with a good number of plain words in it, made up for this test. " * 3
+
+
+@pytest.mark.parametrize("html, expected", [
+    (f'<article title="The hidden cost"><p>{PARAGRAPH}</p></article>', [PARAGRAPH]),
+    (f'<div class="post"><p title="a hidden gem">{PARAGRAPH}</p><p>Second.</p></div>', [PARAGRAPH, "Second."]),
+    (f'<div><nav>Menu</nav><div class="post"><header><h1>Headline</h1></header><p>{PARAGRAPH}</p></div></div>', ["Headline", PARAGRAPH]),
+    (
+        f'<div class="post"><p>{PARAGRAPH}</p><div class="notice-period">Three months.</div><p class="social-history">Work.</p>'
+        '<p hidden>Unseen.</p><p style="display: none">Unseen.</p><div class="comment-list"><p>A reader.</p></div></div>',
+        [PARAGRAPH, "Three months.", "Work."],
+    ),
+])
+def test_main_text_is_whole(html, expected):
+    page = f'<html><body><header><a href="/">Site</a></header>{html}<footer>Imprint</footer></body></html>'
+    assert Page(page).text(None).split("\n") == [line.strip() for line in expected]
