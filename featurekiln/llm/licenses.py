@@ -8,7 +8,8 @@ and versions of each licence.  A line counts as a text of its own, as most docum
 hold no more than a notice.
 
 Full licence texts are compared by their letters alone, without copyright notices and
-the holder's name, so that line breaks, numbering and comment signs don't matter.
+the holder's name, so that line breaks, numbering and comment signs don't matter;
+"licence" and "license" are the same in them too.
 
 Defined results: NULL and empty texts have no licence.  Every row is judged for
 itself, so repeated rows have repeated results.
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm.columns import SPACE, ascii_lower
+from featurekiln.llm.columns import SPACE, ascii_lower, let
 from featurekiln.llm.license_texts import FULL_TEXTS
 from featurekiln.sources.tables import read_table
 
@@ -108,10 +109,17 @@ def license_scan(documents: DataFrame) -> DataFrame:
     def unit(form: Column, whole: bool) -> Column:
         return F.struct(F.sha2(form, 256).alias("digest"), F.lit(whole).alias("whole"))
 
+    def spelled(text: Column, whole: bool) -> Column:
+        """Units for a full text as it stands, and with either spelling throughout; known texts keep to one."""
+        return let(letters(text), lambda form: F.array(
+            unit(form, whole), *(unit(F.replace(form, F.lit(a), F.lit(b)), whole) for a, b in (("licence", "license"), ("license", "licence")))
+        ))
+
     units = F.concat(
         F.transform(lines, lambda line: unit(canonical(line), False)),
-        F.transform(full_lines, lambda line: unit(letters(line), False)),
-        F.array(unit(canonical(F.when(F.length(whole) <= longest, whole)), True), unit(letters(F.when(text.rlike(FULL_TEXT_WORD), text)), True)),
+        F.flatten(F.transform(full_lines, lambda line: spelled(line, False))),
+        F.array(unit(canonical(F.when(F.length(whole) <= longest, whole)), True)),
+        spelled(F.when(text.rlike(FULL_TEXT_WORD), text), True),
     )
     units = documents.select("doc_id", F.xxhash64("text").alias("of"), F.explode(units).alias("unit")).select("doc_id", "of", "unit.*")
     found = units.join(license_digests(documents.sparkSession), "digest").groupBy("doc_id", "of").agg(

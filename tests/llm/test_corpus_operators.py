@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_unidentified
+from featurekiln.llm import licenses
 from featurekiln.llm.decontamination import find_benchmark_text
 from featurekiln.llm.html_text import Page, extract_main_text
 from featurekiln.llm.language_id import identify_languages
-from featurekiln.llm.licenses import license_scan
+from featurekiln.llm.licenses import letters, license_scan
 from featurekiln.llm.line_dedup import without_shared_lines
 from featurekiln.llm.near_duplicates import near_duplicates
 from featurekiln.llm.packing import packed_sequences
@@ -271,3 +272,13 @@ PARAGRAPH = "A paragraph with a good number of plain words in it, made up for th
 def test_main_text_is_whole(html, expected):
     page = f'<html><body><header><a href="/">Site</a></header>{html}<footer>Imprint</footer></body></html>'
     assert Page(page).text(None).split("\n") == [line.strip() for line in expected]
+
+
+def test_full_licence_texts_in_either_spelling(spark, monkeypatch):
+    # A made-up full text takes the place of the known ones.
+    text = "The Made-up License. This license comes without warranty.\n" * 20
+    digest = spark.createDataFrame([(text,)], "text string").select(F.sha2(letters(F.col("text")), 256)).first()[0]
+    monkeypatch.setattr(licenses, "FULL_TEXTS", {"Made-up-1.0": [digest]})
+    texts = [text, text.replace("icense", "icence"), text.replace("This license", "This licence"), text + "More words."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["whole_text"] for r in license_scan(rows).collect()} == {0: "Made-up-1.0", 1: "Made-up-1.0", 2: "Made-up-1.0", 3: None}
