@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.llm.columns import SPACE, ascii_lower, let
-from featurekiln.sources.tables import read_table
+from featurekiln.sources.tables import materialize, new_run_dir, read_table
 
 MIN_LENGTH, MIN_DOCUMENTS = 20, 3
 
@@ -49,7 +49,9 @@ def without_shared_lines(
     documents: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
     """``documents`` with shared lines left out of ``text``, and n_lines and n_dropped added."""
-    shared = shared_lines(documents, min_length, min_documents)
+    # Written first, so that the join below starts from plain rows and Spark can split a key that very many lines have.
+    run_dir = new_run_dir(documents.sparkSession, "line_dedup")
+    shared = materialize(shared_lines(documents, min_length, min_documents), f"{run_dir}/shared")
     # The text's hash keeps rows apart that share a doc_id.
     row_key = [F.col("doc_id").alias("dropped_id"), F.xxhash64("text").alias("dropped_text")]
     lines = documents.select(*row_key, F.posexplode(_lines(F.col("text"))).alias("position", "line"))
