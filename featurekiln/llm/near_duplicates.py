@@ -37,7 +37,8 @@ SHINGLE_WORDS = 5
 #: Two sets are linked if 100 * intersection >= SIMILAR * union.
 SIMILAR = 75
 BINS, BAND = 128, 4
-LEADER_ROUNDS = 2
+#: More rounds join more groups before the exact step, which then has fewer pairs left.
+LEADER_ROUNDS = 6
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
