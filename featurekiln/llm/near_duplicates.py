@@ -12,8 +12,11 @@ never expanded into all its pairs: its members are compared with one leader
 each, which joins large groups of near copies after a few rounds.  For buckets
 that still hold several groups, the rest is exact: two sets can only be similar
 if they share one of their rarest shingles, so only members of different groups
-with such a shingle in common, and enough others behind it, are compared.  Every link is confirmed on the full
-sets.
+with such a shingle in common, and enough others behind it, can be linked.  Documents
+of one template meet these conditions in large numbers without being similar enough.
+Members are therefore met by size, which rules out most of them before they are
+joined, and a small parity sketch of each set tells within the join how much two sets
+differ at least.  Every link is confirmed on the full sets.
 
 Defined results: a text that is NULL or without words has no shingles and no
 links.  Rows that share a doc_id count as linked.  Rows without a doc_id are
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.llm.texts import NOT_SPACE, mix, window_hashes, word_blocks, word_hashes
@@ -37,8 +40,12 @@ SHINGLE_WORDS = 5
 #: Two sets are linked if 100 * intersection >= SIMILAR * union.
 SIMILAR = 75
 BINS, BAND = 128, 4
-#: More rounds join more groups before the exact step, which then has fewer pairs left.
-LEADER_ROUNDS = 6
+#: Rounds of comparing with leaders before the exact step.
+LEADER_ROUNDS = 2
+#: Sizes within one class differ by this factor at most.
+SIZE_STEP = 1.03
+#: Length of a parity sketch, in values of 64 bits.
+PARITY_LONGS = 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -96,12 +103,23 @@ def _sketched(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
     })
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of some bits, whether an odd number of shingles falls on it.
+
+    Shingles in both of two sets cancel out, so the sketches of the sets differ in as
+    many bits at most as there are shingles in only one of them.
+    """
+    bits = (mix(shingles + np.uint64(3)) % np.uint64(64 * PARITY_LONGS)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=64 * PARITY_LONGS) % 2 == 1).view(np.int64)
+
+
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, shingles in enumerate(shingle_sets(batch.column("text"))):
             yield pa.RecordBatch.from_pydict({
                 "node": batch.column("doc_id").slice(row, 1),
                 "shingles": pa.array([shingles.view(np.int64)], pa.list_(pa.int64())),
+                "parity": pa.array([parities(shingles)], pa.list_(pa.int64())),
             })
 
 
@@ -179,7 +197,7 @@ def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of different groups that share one of their rarest shingles.
+    """Pairs of different groups that share one of their rarest shingles and may be similar enough.
 
     Similar sets have at least ``SIMILAR`` % of either in common, so they meet
     among the remaining part, plus one, of any common order of shingles.
@@ -195,15 +213,29 @@ def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     # All that two sets have in common stands at or behind their first common shingle.
     rare = rare.select("node", "key", "n", (F.size("shared") - F.col("at")).alias("rest"))
     members = _divided(_labelled(rare, groups))
+    members = members.withColumn("size_class", F.floor(F.log("n") / F.log(F.lit(SIZE_STEP))))
     sizes = members.groupBy("key", "component").agg(F.count("*").alias("found"))
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("found", "component")).alias("largest"))
     few = members.join(largest, "key").where("component <> largest")
     few = few.select("key", "largest", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "rest")))
-    met = few.join(members, "key").where(
+
+    def enough(rest: str, n: str) -> Column:
+        return (100 + SIMILAR) * F.least(rest, "rest_a") >= SIMILAR * (F.col(n) + F.col("n_a"))
+
+    # A member only meets size classes whose best case would do.
+    classes = members.groupBy("key", "size_class").agg(F.min("n").alias("least_n"), F.max("rest").alias("most_rest"))
+    few = few.join(classes, "key").where(enough("most_rest", "least_n")).drop("least_n", "most_rest")
+    met = members.join(few.select("key", "size_class").distinct(), ["key", "size_class"], "left_semi")
+    met = met.join(sets.select("node", "parity"), "node")
+    few = few.join(sets.select(F.col("node").alias("node_a"), F.col("parity").alias("parity_a")), "node_a")
+    places = map(F.lit, range(PARITY_LONGS))
+    differing = sum(F.bit_count(F.get("parity", i).bitwiseXOR(F.get("parity_a", i))) for i in places)
+    pairs = few.join(met, ["key", "size_class"]).where(
         ((F.col("component") == F.col("largest")) | (F.col("component_a") < F.col("component")))
-        & ((100 + SIMILAR) * F.least("rest", "rest_a") >= SIMILAR * (F.col("n") + F.col("n_a")))
+        & enough("rest", "n")
+        & ((100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col("n") + F.col("n_a")))
     )
-    return met.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
+    return pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -222,7 +254,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = materialize(members.join(common.select("key"), "key"), f"{run_dir}/members")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = texts.mapInArrow(_set_batches, f"node {id_type}, shingles array<long>")
+    sets = texts.mapInArrow(_set_batches, f"node {id_type}, shingles array<long>, parity array<long>")
     sets = materialize(sets.where("size(shingles) > 0"), f"{run_dir}/sets")
 
     # Rows that share a doc_id, and so a node, are linked from the start.

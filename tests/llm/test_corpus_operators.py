@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_unidentified
 from featurekiln.llm import licenses
+from featurekiln.llm import near_duplicates as near_duplicates_module
 from featurekiln.llm.decontamination import find_benchmark_text
 from featurekiln.llm.html_text import Page, extract_main_text
 from featurekiln.llm.language_id import identify_languages
@@ -57,7 +58,8 @@ def by_id(rows):
     return {row[0]: row for row in rows.collect()}
 
 
-def test_near_duplicates_match_all_pairs(documents, texts):
+def all_pairs_groups(texts):
+    """The shingle set of each text and the first text of its group, by comparing all pairs."""
     sets = {}
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -69,6 +71,11 @@ def test_near_duplicates_match_all_pairs(documents, texts):
             if common and 100 * common >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicates_match_all_pairs(documents, texts):
+    sets, group = all_pairs_groups(texts)
     found = by_id(near_duplicates(documents))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in sets
@@ -76,6 +83,32 @@ def test_near_duplicates_match_all_pairs(documents, texts):
     assert len(set(group.values())) < len(group) - 5
 
 
+def test_documents_of_one_template_are_linked_only_if_similar_enough(spark, monkeypatch):
+    # Made-up forms: 150 edited in places of their own, so that pairs lie on both sides of the limit, and 150 with other endings.
+    draw = random.Random(3)
+    form = [f"form{k}" for k in range(110)]
+    texts = []
+    for i in range(150):
+        words = list(form)
+        for place in draw.sample(range(110), draw.choice([2, 3, 4])):
+            words[place] = f"own{i}x{place}"
+        texts.append(" ".join(words))
+    texts += [" ".join([f"other{k}" for k in range(99)] + [f"end{i}x{k}" for k in range(17)]) for i in range(150)]
+    compared = []
+    exact_step = near_duplicates_module._rare_shingle_pairs
+
+    def counted(*args):
+        pairs = exact_step(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates_module, "_rare_shingle_pairs", counted)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, group = all_pairs_groups(texts)
+    assert {i: r["component_id"] for i, r in by_id(near_duplicates(rows)).items()} == group
+    assert 1 < len(set(list(group.values())[:150])) < 150 and compared[0] < 1000
+
+
 def test_shared_lines_stay_in_the_last_document_only(documents, texts):
     holders = defaultdict(set)
     lines = {i: (text or "").split("\n") for i, text in enumerate(texts)}
