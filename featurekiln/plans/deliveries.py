@@ -101,3 +101,53 @@ def source_lines(listings: DataFrame, lines: DataFrame, batches: DataFrame) -> D
 def listing_source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered listing with the lines of the delivery file that hold it."""
     return source_lines(*(read_table(spark, tables_dir, name) for name in ("listings", "delivery_lines", "listing_batches")))
+
+
+def _changed_columns(types: dict[str, str]) -> Column:
+    """The names of those delivered columns in which a line and a row differ; NULL without a row."""
+    place = {name: i for i, name in enumerate(types)}
+    differing = [
+        F.when((F.get("places", F.lit(place[name])) > 0) & (F.get("delivered", F.lit(i)) != F.get("stored", F.lit(i))), name)
+        for i, name in enumerate(sorted(types))
+    ]
+    return F.when(F.col("stored").isNotNull(), F.array_compact(F.array(*differing)))
+
+
+def lost_lines(listings: DataFrame, lines: DataFrame, batches: DataFrame, restored_path: str) -> DataFrame:
+    """The readable lines that no listings row equals, with what became of them.
+
+    A line is ``altered`` if its file's batch has a row of the same listing that no line
+    holds; of several such rows the most similar one tells the changed columns.  Other
+    lines are ``lost`` and are stored at ``restored_path`` as listings rows.
+    """
+    types = {f.name: f.dataType.simpleString() for f in T.StructType.fromDDL(LISTING_DDL) if f.name not in DELIVERY_COLUMNS}
+    run = new_run_dir(lines.sparkSession, "lost_lines")
+    read = materialize(read_delivery_lines(lines), f"{run}/lines")
+    digest, row = _row_digest(types, "places").alias("digest"), ["batch_id", "digest"]
+    accepted = read.where("reason is null").select("*", digest)
+    files = checked_broadcast(accepted.select("batch_id", "places").distinct())
+    rows = listings.join(files, "batch_id").select("*", digest)
+    # Only what differs is compared column by column; the long texts of all other rows stay where they are.
+    values = F.array(*(_comparable(name, types[name]) for name in sorted(types)))
+    missing = accepted.join(rows.select(*row), row, "left_anti").select("batch_id", "line_no", "listing_key", "places", values.alias("delivered"))
+    spare = rows.join(accepted.select(*row), row, "left_anti").dropDuplicates(row).select("batch_id", "listing_key", values.alias("stored"))
+
+    changed = missing.join(spare, ["batch_id", "listing_key"], "left").withColumn("changed", _changed_columns(types))
+    nearest = F.min(F.when(F.col("changed").isNotNull(), F.struct(F.size("changed").alias("n"), "changed")))
+    found = changed.groupBy("batch_id", "line_no", "listing_key").agg(nearest.alias("nearest"))
+    names = checked_broadcast(manifest(batches).select("batch_id", "source_file"))
+    result = materialize(found.join(names, "batch_id", "left").select(
+        "batch_id", "line_no", "listing_key", "source_file",
+        F.when(F.col("nearest").isNull(), "lost").otherwise("altered").alias("status"),
+        F.col("nearest.changed").alias("changed_columns"),
+    ), f"{run}/found")
+    lost = read.join(result.where("status = 'lost'").select("batch_id", "line_no"), ["batch_id", "line_no"], "left_semi")
+    delivered_listings(lost, batches).write.mode("overwrite").parquet(restored_path)
+    remove_own_folder(lines.sparkSession, f"{run}/lines")
+    return result
+
+
+def lost_delivery_lines(spark: SparkSession, tables_dir: str, restored_path: str | None = None) -> DataFrame:
+    """Delivered lines that the listings table lost or altered; lost ones are stored, ready to be added again."""
+    tables = [read_table(spark, tables_dir, name) for name in ("listings", "delivery_lines", "listing_batches")]
+    return lost_lines(*tables, restored_path or f"{new_run_dir(spark, 'lost_delivery_lines')}/restored")

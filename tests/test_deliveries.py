@@ -156,6 +156,36 @@ def test_source_lines(spark, odd):
     assert any(len(lines) > 1 for *_, lines in found)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_lost_and_altered_lines(spark, request, scratch, folder):
+    tables = request.getfixturevalue(folder)
+    lines = [tuple(r) for r in read_table(spark, tables, "delivery_lines").select("batch_id", "line_no", "line").collect()]
+    headers = {batch: sorted(set(record_fields(line)) & set(TYPES)) for batch, number, line in lines if number == 1}
+    values = lambda row, batch: tuple("" if row[n] is None else plain(row[n]) for n in headers[batch])
+    delivered = {key: values(row, key[0]) for key, row in read_plainly(lines).items() if not isinstance(row, str)}
+    stored = {(r["batch_id"], values(r, r["batch_id"])) for r in read_table(spark, tables, "listings").collect() if r["batch_id"] in headers}
+    spare = defaultdict(list)
+    for batch, row in stored - {(batch, row) for (batch, _), row in delivered.items()}:
+        if "listing_key" in headers[batch]:
+            spare[batch, row[headers[batch].index("listing_key")]].append(row)
+    expected = {}
+    for (batch, number), row in delivered.items():
+        if (batch, row) not in stored:
+            others = spare[batch, row[headers[batch].index("listing_key")]]
+            changes = [[n for n, a, b in zip(headers[batch], row, other) if a != b] for other in others]
+            expected[batch, number] = min(changes, key=lambda names: (len(names), names)) if changes else None
+    found = deliveries.lost_delivery_lines(spark, tables, f"{scratch}/restored").collect()
+    assert {(r["batch_id"], r["line_no"]): r["changed_columns"] for r in found} == expected and len(found) == len(expected)
+    assert all((r["status"] == "lost") == (r["changed_columns"] is None) for r in found)
+    restored = spark.read.parquet(f"{scratch}/restored")
+    assert restored.columns == read_table(spark, tables, "listings").columns
+    assert Counter((r["batch_id"], r["listing_key"]) for r in restored.collect()) == Counter(
+        (r["batch_id"], r["listing_key"]) for r in found if r["status"] == "lost"
+    )
+    if folder == "sf001":
+        assert {r["status"] for r in found} == {"lost", "altered"}
+
+
 def test_features_equal_those_of_the_same_listings(spark, sf001, scratch):
     read = materialize(read_delivery_lines(read_table(spark, sf001, "delivery_lines")), f"{scratch}/read")
     listings = delivered_listings(read, read_table(spark, sf001, "listing_batches"))
