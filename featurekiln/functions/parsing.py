@@ -105,13 +105,18 @@ def vocabulary_slots(codes: Column, vocabulary: list[int]) -> Column:
 def multi_hot(slots: Column, width: int) -> Column:
     """0/1 double vector of the given width with the listed slots set.
 
-    A NULL slot array gives all zeros.
+    A NULL slot array gives all zeros.  The slots go in as the one element of an
+    array: named directly in the inner function, they would be computed for every slot.
     """
     safe = F.coalesce(slots, F.array().cast("array<int>"))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.when(F.array_contains(safe, i), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
+
+    def vector(found: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(width - 1)),
+            lambda i: F.when(F.array_contains(found, i), F.lit(1.0)).otherwise(F.lit(0.0)),
+        )
+
+    return F.transform(F.array(safe), vector)[0]
 
 
 def multi_hot_range(codes: Column, width: int) -> Column:
@@ -121,7 +126,7 @@ def multi_hot_range(codes: Column, width: int) -> Column:
 
 def multi_hot_range_text(text: Column | str, width: int) -> Column:
     """``multi_hot_range`` straight from list text, via the well-formed codes (same result, no per-token parse)."""
-    return multi_hot(range_slots(text, width), width)
+    return multi_hot(well_formed_codes(text), width)
 
 
 def multi_hot_vocabulary(codes: Column, vocabulary: list[int]) -> Column:

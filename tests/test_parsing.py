@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurekiln.functions.fill import fill_by_type, replace_neg_infinity
 from featurekiln.functions.parsing import (
     encode_label,
+    multi_hot,
     multi_hot_range,
     multi_hot_vocabulary,
     parse_code_list,
@@ -116,3 +118,10 @@ def test_range_vector_from_text_equals_parsed_path(spark, odd):
         multi_hot_range(parse_code_list("list_security"), 12).alias("c"), multi_hot_range_text("list_security", 12).alias("d"),
     ).collect()
     assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in rows)
+
+
+def test_slots_are_computed_once_for_a_vector(spark):
+    # A random slot made up for the test: computed anew for each element, it would be set several times or never.
+    slot = F.array(F.floor(F.rand(7) * 50).cast("int"))
+    vectors = spark.range(200).select(multi_hot(slot, 50).alias("v")).collect()
+    assert [sum(r["v"]) for r in vectors] == [1.0] * 200
