@@ -1,8 +1,8 @@
 """Feature encoding of listing lines as they arrive, with models fitted beforehand.
 
-Each micro-batch (one delivery) is deduplicated against the stream state,
-encoded exactly as the batch job encodes later deliveries (per-delivery
-infinity caps, rates valid at its arrival) and written to its own epoch
+Each micro-batch (one delivery or several) is deduplicated against the stream
+state, encoded exactly as the batch job encodes later deliveries (infinity caps
+of each delivery, rates valid at its arrival) and written to its own epoch
 folder.  A replay after a crash rewrites the same folder, so every line
 lands in the feature table exactly once.
 """

@@ -165,6 +165,8 @@ def test_streamed_features_survive_restart_and_equal_batch_scoring(spark, odd, s
     cols = [c for c in batch.columns if c != "id"]
     assert normalized(streamed.select(*cols).collect()) == normalized(batch.select(*cols).collect())
     assert streamed.select("id").distinct().count() == streamed.count()
+    # One micro-batch for each run, though the second one had several deliveries to read.
+    assert len(order) > 2 and len(_micro_batches(f"{scratch}/ckpt")) == 2
 
 
 def test_daily_counts_follow_the_watermark_rule_on_real_deliveries(spark, odd, scratch):
@@ -204,3 +206,47 @@ def test_daily_counts_do_not_depend_on_the_session_time_zone(spark, tiny, scratc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def _micro_batches(checkpoint: str) -> list[str]:
+    return [f for f in os.listdir(f"{checkpoint}/sources/0") if f.isdigit()]
+
+
+def _deliver_small_lines(spark, landing: str) -> None:
+    """Six deliveries of two equal lines each, made up for the test."""
+    schema = T.StructType.fromDDL(LISTING_DDL)
+    empty = {f.name: None for f in schema.fields}
+    for i in range(6):
+        day = dt.datetime(2025, 1 + i, 1)
+        line = {**empty, "listing_key": i, "batch_id": i, "agency_id": 1, "received_at": day, "updated_at": day}
+        _deliver(spark, spark.createDataFrame([line, line], schema), landing, i)
+
+
+def test_a_backlog_of_deliveries_is_counted_by_agency_in_one_micro_batch(spark, scratch):
+    _deliver_small_lines(spark, f"{scratch}/landing")
+    got = stream_listings.stream_agency_label_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    assert list(map(tuple, got.collect())) == [(1, 12, 0, 0, 12)]
+    assert len(_micro_batches(f"{scratch}/ckpt")) == 1
+
+
+def test_a_backlog_of_deliveries_is_deduplicated_in_one_micro_batch(spark, scratch):
+    _deliver_small_lines(spark, f"{scratch}/landing")
+    got = stream_listings.stream_dedup(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    assert sorted(r["listing_key"] for r in got.collect()) == list(range(6))
+    assert len(_micro_batches(f"{scratch}/ckpt")) == 1
+
+
+def test_each_delivery_of_a_micro_batch_has_its_own_watermark(spark, scratch):
+    schema = T.StructType.fromDDL(LISTING_DDL)
+    empty = {f.name: None for f in schema.fields}
+    # Made-up update times: the second delivery's old line is late, the first one's is not.
+    updates = [[dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)], [dt.datetime(2025, 1, 2), None], [dt.datetime(2025, 6, 2)]]
+    for i, times in enumerate(updates):
+        rows = [{**empty, "agency_id": 1, "batch_id": i, "received_at": dt.datetime(2025, 6, 3), "updated_at": t} for t in times]
+        _deliver(spark, spark.createDataFrame(rows, schema), f"{scratch}/landing", i)
+    want = [("2025-01-01", 1), ("2025-06-01", 1), ("2025-06-02", 1)]
+    for limit, batches in ((1, 3), (1 << 20, 1)):
+        out, ckpt = f"{scratch}/out{limit}", f"{scratch}/ckpt{limit}"
+        got = stream_listings.stream_daily_listing_counts(spark, f"{scratch}/landing", out, ckpt, bytes_per_trigger=limit)
+        assert sorted((str(r["day"]), r["n_rows"]) for r in got.collect()) == want
+        assert len(_micro_batches(ckpt)) == batches
