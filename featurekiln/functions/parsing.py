@@ -76,14 +76,13 @@ def well_formed_codes(c: Column | str) -> Column:
 
 def range_slots(c: Column | str, width: int) -> Column:
     """Distinct codes of a list text inside 0 .. width - 1 (never NULL)."""
-    allowed = F.array(*[F.lit(i) for i in range(width)])
-    return F.coalesce(F.array_intersect(well_formed_codes(c), allowed), F.array().cast("array<int>"))
+    return F.coalesce(valid_range_codes(well_formed_codes(c), width), F.array().cast("array<int>"))
 
 
 def vocabulary_codes(c: Column | str, vocabulary: list[int]) -> Column:
     """Distinct codes of a list text that appear in the vocabulary (never NULL)."""
-    allowed = F.array(*[F.lit(int(v)) for v in dict.fromkeys(vocabulary)])
-    return F.coalesce(F.array_intersect(well_formed_codes(c), allowed), F.array().cast("array<int>"))
+    known = F.filter(well_formed_codes(c), lambda x: x.isin([int(v) for v in vocabulary]))
+    return F.coalesce(F.array_distinct(known), F.array().cast("array<int>"))
 
 
 def valid_range_codes(codes: Column, width: int) -> Column:
