@@ -236,6 +236,25 @@ def test_a_backlog_of_deliveries_is_deduplicated_in_one_micro_batch(spark, scrat
     assert len(_micro_batches(f"{scratch}/ckpt")) == 1
 
 
+def test_daily_counts_shuffle_into_as_many_tasks_as_a_micro_batch_needs(spark, scratch, monkeypatch):
+    _deliver_small_lines(spark, f"{scratch}/landing")
+    args = (spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    setting, found, count_days = "spark.sql.shuffle.partitions", [], stream_listings._days_by_delivery
+
+    def watched(rows):
+        found.append(rows.sparkSession.conf.get(setting))
+        return count_days(rows)
+
+    monkeypatch.setattr(stream_listings, "_days_by_delivery", watched)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        assert stream_listings.stream_daily_listing_counts(*args).count() == 6
+        assert found == ["16"] and spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_each_delivery_of_a_micro_batch_has_its_own_watermark(spark, scratch):
     schema = T.StructType.fromDDL(LISTING_DDL)
     empty = {f.name: None for f in schema.fields}
