@@ -255,6 +255,19 @@ def test_daily_counts_shuffle_into_as_many_tasks_as_a_micro_batch_needs(spark, s
         spark.conf.set(setting, before)
 
 
+def test_small_deliveries_are_deduplicated_with_few_parts_of_state(spark, scratch):
+    _deliver_small_lines(spark, f"{scratch}/landing")
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        got = stream_listings.stream_dedup(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+        assert got.count() == 6
+    finally:
+        spark.conf.set(setting, before)
+    assert len([f for f in os.listdir(f"{scratch}/ckpt/state/0") if f.isdigit()]) == 16
+
+
 def test_each_delivery_of_a_micro_batch_has_its_own_watermark(spark, scratch):
     schema = T.StructType.fromDDL(LISTING_DDL)
     empty = {f.name: None for f in schema.fields}
