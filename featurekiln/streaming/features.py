@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from featurekiln.operators.models import load_model
 from featurekiln.plans.features import FEATURE_COLUMNS, FeatureModels, encode
-from featurekiln.streaming.listings import drop_stream_repeats, listing_stream, run_until_done
+from featurekiln.streaming.listings import drop_stream_repeats, listing_stream, run_until_done, sized_shuffles
 
 
 def stream_listing_features(
@@ -29,18 +29,23 @@ def stream_listing_features(
         last = None if written is None else written.where(F.col("epoch") < epoch_id).agg(F.max("id")).first()[0]
         batch = batch.persist()
         try:
+            # Counting fills the cache in one pass; the encoding's steps run side by side and would each deduplicate.
+            # A micro-batch without lines only clears old state.
+            if batch.count() == 0 and written is not None:
+                return
             features = encode(batch, models, "arrival", fetches, id_offset=0 if last is None else last + 1)
             features.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
         finally:
             batch.unpersist()
 
-    query = (
-        drop_stream_repeats(listing_stream(spark, landing))
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with sized_shuffles(spark, landing):
+        query = (
+            drop_stream_repeats(listing_stream(spark, landing))
+            .writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     run_until_done(query)
     table = spark.read.parquet(output)
     return table.select(*[F.col(c) for c in FEATURE_COLUMNS if c in table.columns])

@@ -167,6 +167,8 @@ def test_streamed_features_survive_restart_and_equal_batch_scoring(spark, odd, s
     assert streamed.select("id").distinct().count() == streamed.count()
     # One micro-batch for each run, though the second one had several deliveries to read.
     assert len(order) > 2 and len(_micro_batches(f"{scratch}/ckpt")) == 2
+    # Micro-batches without lines, which follow to clear old state, are not encoded.
+    assert len([f for f in os.listdir(f"{scratch}/out") if f.startswith("epoch=")]) == 2
 
 
 def test_daily_counts_follow_the_watermark_rule_on_real_deliveries(spark, odd, scratch):
