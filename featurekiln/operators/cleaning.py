@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.fill import is_finite
@@ -17,6 +17,12 @@ def drop_repeats(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def text_identity(column: str) -> Column:
+    """At most 32 bytes that tell texts apart: the text itself if it is shorter, else its SHA-256 digest."""
+    text = F.col(column)
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text.cast("binary"), 256)))
+
+
 def with_row_id(df: DataFrame, name: str = "id", offset: int = 0) -> DataFrame:
     """Add a unique 64-bit id (not consecutive, not stable between runs).
 

@@ -34,6 +34,7 @@ from featurekiln.operators.cleaning import (
     caps_per_group,
     drop_repeats,
     fit_infinity_caps,
+    text_identity,
     with_row_id,
 )
 from featurekiln.operators.currency import money_to_usd, money_to_usd_at_arrival, rate_map_literal, rate_table_as_of
@@ -165,12 +166,15 @@ def _inputs(spark: SparkSession, tables_dir: str):
 def distinct_rows(listings: DataFrame, sparse_attributes: list[str], roles: ListingRoles = DEFAULT_ROLES) -> DataFrame:
     """The distinct lines, with free text (long descriptions) reduced to the number it may hold.
 
-    No encoder reads such text, so the staged copy need not carry it.
+    No encoder reads such text, so the staged copy need not carry it.  Lines are told
+    apart by the identity of such text, so that only this is shuffled.
     """
     money = {c for pair in roles.money_pairs for c in pair}
     read = money | {roles.label} | set(roles.categories) | set(roles.list_columns) | set(sparse_attributes)
     free = [f.name for f in listings.schema if isinstance(f.dataType, T.StringType) and f.name not in read]
-    return drop_repeats(listings).withColumns({c: parse_decimal(c) for c in free})
+    identities = {f"__text_{c}": text_identity(c) for c in free}
+    reduced = listings.withColumns(identities | {c: parse_decimal(c) for c in free})
+    return drop_repeats(reduced).drop(*identities)
 
 
 def run_feature_job(

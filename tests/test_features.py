@@ -7,11 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from featurekiln.operators.cleaning import text_identity
 from featurekiln.operators.quality import feature_check
 from featurekiln.operators.reduction import ListSpec
 from featurekiln.plans import features
 from featurekiln.plans.categories import default_cutoff
 from featurekiln.plans.features import FEATURE_COLUMNS, features_from_csv, run_feature_job, score_new_batches
+from featurekiln.schema import ListingRoles
 from featurekiln.sources.listing_csv import write_listing_csv
 from featurekiln.sources.tables import read_table
 from tests.compare import normalized
@@ -214,3 +216,16 @@ def test_csv_files_to_feature_table_in_one_call(spark, tiny, scratch):
     )
     assert _values(out) == _values(same)
     assert [r["line"][:4] for r in spark.read.parquet(f"{scratch}/rejected").collect()] == ["abc,"]
+
+
+def test_lines_with_long_texts_are_told_apart_by_short_identities(spark):
+    # Made-up lines for the test: long texts that differ in their last letter, a number written long, and gaps.
+    texts = ["x" * 5000 + "a", "x" * 5000 + "b", "x" * 5000 + "a", "7", "7.0", "7", "0" * 40 + "7", "", None, None]
+    lines = spark.createDataFrame([(1, t) for t in texts], "listing_key long, description string")
+    roles = ListingRoles(money_pairs=(), range_lists={}, categories=())
+    found = features.distinct_rows(lines, [], roles)
+    assert found.columns == ["listing_key", "description"]
+    values = sorted((r["description"] for r in found.collect()), key=lambda v: (v is not None, v))
+    assert values == [None] * 4 + [7.0] * 3
+    sizes = lines.select(F.octet_length(text_identity("description")).alias("n")).collect()
+    assert [r["n"] for r in sizes] == [32, 32, 32, 1, 3, 1, 32, 0, None, None]
