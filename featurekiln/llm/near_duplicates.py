@@ -60,7 +60,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     """One row of ``BINS`` values for each set; rows of empty sets mean nothing."""
     result = np.full((len(sets), BINS), np.iinfo(np.uint64).max, np.uint64)
     flat = result.reshape(-1)
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     rows, items = np.repeat(np.arange(len(sets)), sizes), np.concatenate([*sets, np.zeros(0, np.uint64)])
     for turn in range(2 * BINS):
         if not len(items):
@@ -83,7 +83,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if size > 500_000:
                 yield _sketched(ids.slice(first, len(group)), group)
                 first, group, size = first + len(group), [], 0
-        yield _sketched(ids.slice(first, len(group)), group)
+        if group:
+            yield _sketched(ids.slice(first, len(group)), group)
 
 
 def _sketched(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:

@@ -109,6 +109,13 @@ def test_documents_of_one_template_are_linked_only_if_similar_enough(spark, monk
     assert 1 < len(set(list(group.values())[:150])) < 150 and compared[0] < 1000
 
 
+def test_near_duplicates_when_the_last_text_is_very_long(spark):
+    # The long text fills a group of sketches by itself, and no text follows it.
+    texts = ["one two three", " ".join(f"w{k}" for k in range(500_010))]
+    found = by_id(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)))
+    assert {i: (r["n_shingles"], r["kept"]) for i, r in found.items()} == {0: (1, True), 1: (500_006, True)}
+
+
 def test_shared_lines_stay_in_the_last_document_only(documents, texts):
     holders = defaultdict(set)
     lines = {i: (text or "").split("\n") for i, text in enumerate(texts)}
