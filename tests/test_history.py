@@ -139,6 +139,26 @@ def test_interest_equals_a_plain_fit(job):
     assert np.allclose([r["p"] for r in rows], 1 / (1 + np.exp(-(scale(x) @ w[:-1] + w[-1]))), atol=1e-7)
 
 
+def test_interest_fit_stores_no_copy_of_its_rows(spark, job, monkeypatch):
+    def refused(*_, **__):
+        raise AssertionError("the training rows were stored again")
+
+    monkeypatch.setattr(type(job[0]), "checkpoint", refused)
+    monkeypatch.setattr(type(job[0].write), "parquet", refused)
+    # NULL, NaN and infinities count as -1.
+    place = F.col("id") % 5
+    gaps = F.when(place == 0, float("inf")).when(place == 1, float("nan")).when(place > 2, 2.0)
+    filled = F.when(place > 2, 2.0).otherwise(-1.0)
+    found, expected = (fit_interest(job[0].withColumn("gaps", c)).toPandas() for c in (gaps, filled))
+    assert "gaps" in list(found["column_name"]) and np.allclose(found["weight"], expected["weight"], atol=1e-9)
+
+
+def test_interest_of_equal_rows_is_the_share_of_responses(spark):
+    rows = spark.createDataFrame([(1.0, 1), (1.0, 0), (1.0, 0), (1.0, 0)], "surface double, response int")
+    [constant] = fit_interest(rows).collect()
+    assert constant["column_name"] is None and math.isclose(constant["weight"], math.log(1 / 3), abs_tol=1e-9)
+
+
 def test_interest_needs_both_responses(job):
     with pytest.raises(ValueError, match="lack one"):
         fit_interest(job[0].where("response <> 1"))
